@@ -1,0 +1,10 @@
+WITH patient_ages AS (
+    SELECT *,
+           CAST(year(DATE '2025-01-01') - year(date_of_birth)
+                - CASE WHEN month(DATE '2025-01-01') * 100 + day(DATE '2025-01-01')
+                            < month(date_of_birth) * 100 + day(date_of_birth) THEN 1 ELSE 0 END
+                AS INTEGER) AS patient_age,
+           CAST(date_of_call AS DATE) AS call_date
+    FROM ambulance_calls
+)
+SELECT call_id, patient, date_of_call, date_of_birth, problem_code, ctas, station, hospital_type, attending_paramedic_id, paramedic_2_id, paramedic_3_id, patient_age, call_date FROM patient_ages

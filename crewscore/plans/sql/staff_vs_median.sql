@@ -1,0 +1,60 @@
+WITH patient_ages AS (
+    SELECT *,
+           CAST(year(DATE '2025-01-01') - year(date_of_birth)
+                - CASE WHEN month(DATE '2025-01-01') * 100 + day(DATE '2025-01-01')
+                            < month(date_of_birth) * 100 + day(date_of_birth) THEN 1 ELSE 0 END
+                AS INTEGER) AS patient_age,
+           CAST(date_of_call AS DATE) AS call_date
+    FROM ambulance_calls
+),
+crew AS (
+    SELECT p.attending_paramedic_id AS medic_id, s.last_name, s.first_name, p.call_id, p.patient_age, p.problem_code, p.hospital_type, p.ctas, p.call_date, p.date_of_call
+    FROM patient_ages p JOIN paramedics s ON p.attending_paramedic_id = s.moh_id
+    UNION ALL
+    SELECT p.paramedic_2_id AS medic_id, s.last_name, s.first_name, p.call_id, p.patient_age, p.problem_code, p.hospital_type, p.ctas, p.call_date, p.date_of_call
+    FROM patient_ages p JOIN paramedics s ON p.paramedic_2_id = s.moh_id
+    UNION ALL
+    SELECT p.paramedic_3_id AS medic_id, s.last_name, s.first_name, p.call_id, p.patient_age, p.problem_code, p.hospital_type, p.ctas, p.call_date, p.date_of_call
+    FROM patient_ages p JOIN paramedics s ON p.paramedic_3_id = s.moh_id
+),
+exposures AS (
+    SELECT medic_id, last_name, first_name, call_id, call_date, 'Ped VSA' AS category
+    FROM crew WHERE patient_age < 18 AND problem_code IN (1, 2)
+    UNION ALL
+    SELECT medic_id, last_name, first_name, call_id, call_date, 'Traumatic VSA' AS category
+    FROM crew WHERE problem_code = 1
+    UNION ALL
+    SELECT medic_id, last_name, first_name, call_id, call_date, 'Trauma By-pass' AS category
+    FROM crew WHERE hospital_type = 'Trauma Center'
+    UNION ALL
+    SELECT medic_id, last_name, first_name, call_id, call_date, 'Young Adult VSA' AS category
+    FROM crew WHERE patient_age > 18 AND patient_age < 60 AND problem_code IN (1, 2)
+),
+monthly_counts AS (
+    SELECT last_name, first_name, category, CAST(date_trunc('month', call_date) AS DATE) AS call_month,
+           CAST(count(DISTINCT call_id) AS BIGINT) AS monthly_exposure_count
+    FROM exposures
+    GROUP BY last_name, first_name, category, CAST(date_trunc('month', call_date) AS DATE)
+),
+score AS (
+    SELECT last_name, first_name, category, call_month, monthly_exposure_count,
+           CAST((20 * (sum(monthly_exposure_count) OVER (PARTITION BY category)) + (count(*) OVER (PARTITION BY category))) // (2 * (count(*) OVER (PARTITION BY category))) AS DOUBLE) / 10 AS service_wide_avg,
+           CAST(rank() OVER (PARTITION BY category ORDER BY monthly_exposure_count DESC) AS BIGINT) AS rank_in_category
+    FROM monthly_counts
+),
+win AS (
+    SELECT * FROM score
+    WHERE call_month >= CAST((SELECT max(call_month) FROM score) - INTERVAL 3 MONTH AS DATE)
+),
+totals AS (
+    SELECT category, last_name, first_name, CAST(sum(monthly_exposure_count) AS BIGINT) AS total_exposures
+    FROM win GROUP BY category, last_name, first_name
+),
+medians AS (
+    SELECT category, CAST(median(total_exposures) AS DOUBLE) AS benchmark_value, 'Service Median' AS type FROM totals GROUP BY category
+)
+SELECT * FROM medians
+UNION ALL
+SELECT c.category, coalesce(CAST(t.total_exposures AS DOUBLE), 0.0) AS benchmark_value, 'Varga, Teodora' AS type
+FROM (SELECT DISTINCT category FROM score) c
+LEFT JOIN (SELECT * FROM totals WHERE last_name || ', ' || first_name = 'Varga, Teodora') t ON c.category = t.category
