@@ -1,0 +1,70 @@
+"""Insert-if-absent judgement of validated lines: accepted, skipped or quarantined."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crewscore.loading.checks import CONFLICT
+from crewscore.loading.extracts import LINE_KEY, ExtractFormat
+
+ACCEPTED = "accepted"
+SKIPPED = "skipped"
+QUARANTINED = "quarantined"
+
+OUTCOME_COLUMNS = (*LINE_KEY, "line", "status", "errors")
+
+
+def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame) -> DataFrame:
+    """One outcome per line, with the line's typed values.
+
+    * A line with errors is quarantined with them.
+    * A valid line whose key is already stored is skipped.
+    * Among the other valid lines of a key, the earliest by (arrived_at,
+      file_name, line_no) is accepted; later lines with identical values are
+      skipped and lines with other values are quarantined as 'conflict'.
+
+    The earliest line per key comes from a min-aggregate over (order, values),
+    which Spark pre-aggregates in every task before the shuffle, so a key
+    repeated on a third of all lines still moves one row per task.  The lines
+    then meet their key's winner in an equi-join whose hot keys adaptive
+    execution splits.
+    """
+    key = fmt.key
+    values = F.struct(*[F.col(c) for c in fmt.columns])
+    order = F.struct(F.col("arrived_at"), F.col("file_name"), F.col("line_no"))
+    keep = [*LINE_KEY, "line", *fmt.columns]
+
+    invalid = (checked.filter(F.size("errors") > 0)
+               .select(*keep, F.lit(QUARANTINED).alias("status"), "errors"))
+    valid = checked.filter(F.size("errors") == 0).select(*keep)
+    keys = stored_keys.select(key)
+    stored = (valid.join(keys, key, "left_semi")
+              .select(*keep, F.lit(SKIPPED).alias("status"),
+                      F.lit(None).cast("array<string>").alias("errors")))
+    fresh = valid.join(keys, key, "left_anti")
+    winners = (fresh.groupBy(key)
+               .agg(F.min(F.struct(order.alias("o"), values.alias("v"))).alias("_w")))
+    judged = fresh.join(winners, key)
+    status = (F.when(order == F.col("_w.o"), F.lit(ACCEPTED))
+              .when(values.eqNullSafe(F.col("_w.v")), F.lit(SKIPPED))
+              .otherwise(F.lit(QUARANTINED)))
+    first = (judged.withColumn("status", status)
+             .withColumn("errors", F.when(F.col("status") == QUARANTINED, F.array(F.lit(CONFLICT))))
+             .select(*keep, "status", "errors"))
+    return invalid.unionByName(stored).unionByName(first)
+
+
+def delivery_report(lines: DataFrame, outcomes: DataFrame, kind: str) -> DataFrame:
+    """Per delivery: data lines and how many were accepted, skipped and quarantined."""
+    deliveries = lines.select("file_name", "arrived_at").distinct()
+    counts = (outcomes.groupBy("file_name", "arrived_at")
+              .agg(F.count(F.lit(1)).alias("data_lines"),
+                   F.count_if(F.col("status") == ACCEPTED).alias("accepted"),
+                   F.count_if(F.col("status") == SKIPPED).alias("skipped"),
+                   F.count_if(F.col("status") == QUARANTINED).alias("quarantined")))
+    zero = F.lit(0).cast("long")
+    return (deliveries.join(counts, ["file_name", "arrived_at"], "left")
+            .select(F.lit(kind).alias("kind"), "file_name", "arrived_at",
+                    *[F.coalesce(F.col(c), zero).alias(c)
+                      for c in ("data_lines", "accepted", "skipped", "quarantined")]))
