@@ -14,8 +14,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewscore import schemas
+from crewscore.loading import extracts
 from crewscore.plans import comparisons, exposures, integrity, pediatric, reports, scores, stations
-from crewscore.sources import tables
+from crewscore.session import fresh_folder
+from crewscore.sources import csv_export, tables
 
 AS_OF = dt.date(2025, 1, 1)
 MONTHS = 3
@@ -212,3 +215,24 @@ def blocked_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def namesake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.namesake_report(tables.staff(spark, tables_dir))
+
+
+def cast_call_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extracts.cast_lines(tables.call_lines(spark, tables_dir), extracts.CALL_FORMAT)
+
+
+def read_staff_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed roster read that fails the whole job on any malformed roster line."""
+    return extracts.strict_lines(tables.staff_lines(spark, tables_dir), extracts.STAFF_FORMAT,
+                                 integers=("moh_id", "station", "platoon"),
+                                 allowed={"level": schemas.LEVELS})
+
+
+def export_call_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the stored calls into a new folder under the shared state folder."""
+    return csv_export.export_calls(tables.calls(spark, tables_dir), fresh_folder(spark, "call-extract"))
+
+
+def export_staff_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports the stored roster into a new folder under the shared state folder."""
+    return csv_export.export_staff(tables.staff(spark, tables_dir), fresh_folder(spark, "staff-extract"))
