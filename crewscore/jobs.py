@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewscore import schemas
 from crewscore.loading import extracts
-from crewscore.plans import comparisons, exposures, integrity, pediatric, reports, scores, stations
+from crewscore.plans import (comparisons, exposures, integrity, pediatric, reports, scores, stations,
+                             synthetic)
 from crewscore.session import fresh_folder
 from crewscore.sources import csv_export, tables
 
@@ -236,3 +237,10 @@ def export_call_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_staff_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the stored roster into a new folder under the shared state folder."""
     return csv_export.export_staff(tables.staff(spark, tables_dir), fresh_folder(spark, "staff-extract"))
+
+
+def synthetic_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100,000 invented calls for 2022-2024, crewed from the stored roster (seed 7)."""
+    return synthetic.synthetic_calls(spark, tables.staff(spark, tables_dir),
+                                     tables.problem_codes(spark, tables_dir), n=100_000, seed=7,
+                                     start=dt.date(2022, 1, 1), end=dt.date(2024, 12, 31))
