@@ -15,7 +15,8 @@ QUARANTINED = "quarantined"
 OUTCOME_COLUMNS = (*LINE_KEY, "line", "status", "errors")
 
 
-def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame) -> DataFrame:
+def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
+          prior: DataFrame | None = None) -> DataFrame:
     """One outcome per line, with the line's typed values.
 
     * A line with errors is quarantined with them.
@@ -24,6 +25,11 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame) -> Dat
       file_name, line_no) is accepted; later lines with identical values are
       skipped and lines with other values are quarantined as 'conflict'.
 
+    ``prior`` holds rows accepted earlier by the same ingest (one per key, with
+    the table's columns).  They count as the earliest line of their key, so a
+    delivery processed later is judged exactly as if all deliveries had been
+    loaded at once.
+
     The earliest line per key comes from a min-aggregate over (order, values),
     which Spark pre-aggregates in every task before the shuffle, so a key
     repeated on a third of all lines still moves one row per task.  The lines
@@ -32,7 +38,7 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame) -> Dat
     """
     key = fmt.key
     values = F.struct(*[F.col(c) for c in fmt.columns])
-    order = F.struct(F.col("arrived_at"), F.col("file_name"), F.col("line_no"))
+    order = F.struct(F.lit(1).alias("tier"), F.col("arrived_at"), F.col("file_name"), F.col("line_no"))
     keep = [*LINE_KEY, "line", *fmt.columns]
 
     invalid = (checked.filter(F.size("errors") > 0)
@@ -43,8 +49,14 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame) -> Dat
               .select(*keep, F.lit(SKIPPED).alias("status"),
                       F.lit(None).cast("array<string>").alias("errors")))
     fresh = valid.join(keys, key, "left_anti")
-    winners = (fresh.groupBy(key)
-               .agg(F.min(F.struct(order.alias("o"), values.alias("v"))).alias("_w")))
+    candidates = fresh.select(key, order.alias("o"), values.alias("v"))
+    if prior is not None:
+        earlier = F.struct(F.lit(0).alias("tier"), F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
+                           F.lit(None).cast("string").alias("file_name"),
+                           F.lit(None).cast("int").alias("line_no"))
+        candidates = candidates.unionByName(prior.select(key, earlier.alias("o"), values.alias("v")))
+    winners = (candidates.groupBy(key)
+               .agg(F.min(F.struct(F.col("o"), F.col("v"))).alias("_w")))
     judged = fresh.join(winners, key)
     status = (F.when(order == F.col("_w.o"), F.lit(ACCEPTED))
               .when(values.eqNullSafe(F.col("_w.v")), F.lit(SKIPPED))

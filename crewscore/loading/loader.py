@@ -11,23 +11,23 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewscore.loading.checks import with_errors
 from crewscore.loading.extracts import CALL_FORMAT, LINE_KEY, STAFF_FORMAT, ExtractFormat, typed_lines
 from crewscore.loading.judge import ACCEPTED, QUARANTINED, delivery_report, judge
-from crewscore.session import state_root
 from crewscore.sources.warehouse import Warehouse, new_attempt
 
 QUARANTINE_TABLE = {"staff": "staff_quarantine", "calls": "calls_quarantine"}
 
 
 def line_outcomes(lines: DataFrame, fmt: ExtractFormat, stored: DataFrame,
-                  roster_ids: DataFrame | None = None) -> DataFrame:
+                  roster_ids: DataFrame | None = None, prior: DataFrame | None = None) -> DataFrame:
     """Every data line's outcome against the stored table (and roster, for calls)."""
     checked = with_errors(typed_lines(lines, fmt), fmt, roster_ids)
-    return judge(checked, fmt, stored.select(fmt.key))
+    return judge(checked, fmt, stored.select(fmt.key), prior)
 
 
 def accepted_rows(outcomes: DataFrame, fmt: ExtractFormat) -> DataFrame:
@@ -50,19 +50,25 @@ class LoadResult:
         return self.warehouse.read_load(name, self.load_id)
 
 
-def _stage_kind(warehouse: Warehouse, fmt: ExtractFormat, lines: DataFrame, roster_ids,
-                load_id: str, attempt: str) -> list[str]:
-    stored = warehouse.read(fmt.kind)
-    # Cut the lineage once: the accepted rows, the quarantine and the report all
-    # read the same judged lines from the shared checkpoint folder.
-    state_root(warehouse.spark)
-    outcomes = line_outcomes(lines, fmt, stored, roster_ids).checkpoint()
+def stage_load(warehouse: Warehouse, fmt: ExtractFormat, lines: DataFrame, roster_ids,
+               load_id: str, attempt: str, stored: DataFrame | None = None,
+               prior: DataFrame | None = None) -> list[str]:
+    """Judges ``lines`` and stages accepted rows, new quarantine rows and the report.
+
+    ``stored`` defaults to the table's committed rows.  Returns the tables staged.
+    """
+    stored = warehouse.read(fmt.kind) if stored is None else stored
+    # The accepted rows, the quarantine and the report all read the same judged
+    # lines; they are kept after the first write.  Their lineage is a few steps
+    # from files, so a lost executor's share is simply recomputed.
+    outcomes = line_outcomes(lines, fmt, stored, roster_ids, prior).persist(StorageLevel.MEMORY_AND_DISK)
     q_table = QUARANTINE_TABLE[fmt.kind]
     already = warehouse.read(q_table).select(*LINE_KEY)
     new_quarantine = quarantine_rows(outcomes).join(already, list(LINE_KEY), "left_anti")
     warehouse.stage(fmt.kind, accepted_rows(outcomes, fmt), load_id, attempt)
     warehouse.stage(q_table, new_quarantine, load_id, attempt)
     warehouse.stage("load_report", delivery_report(lines, outcomes, fmt.kind), load_id, attempt)
+    outcomes.unpersist()
     return [fmt.kind, q_table, "load_report"]
 
 
@@ -73,7 +79,7 @@ def _new_load_id() -> str:
 def load_staff(warehouse: Warehouse, staff_lines: DataFrame, load_id: str | None = None) -> LoadResult:
     """Loads roster drops: new staff IDs are appended, bad and conflicting lines quarantined."""
     load_id, attempt = load_id or _new_load_id(), new_attempt()
-    tables = _stage_kind(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
+    tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
     warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
 
@@ -82,7 +88,7 @@ def load_calls(warehouse: Warehouse, call_lines: DataFrame, load_id: str | None
     """Loads call drops against the stored roster: new call IDs appended, the rest judged."""
     load_id, attempt = load_id or _new_load_id(), new_attempt()
     roster = warehouse.read("staff").select("moh_id")
-    tables = _stage_kind(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
+    tables = stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
     warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
 
@@ -95,9 +101,9 @@ def load_all(warehouse: Warehouse, staff_lines: DataFrame, call_lines: DataFrame
     """
     warehouse.create_tables()
     load_id, attempt = load_id or _new_load_id(), new_attempt()
-    tables = _stage_kind(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
+    tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
     roster = (warehouse.read("staff").select("moh_id")
               .unionByName(warehouse.read_staged("staff", load_id, attempt).select("moh_id")))
-    tables += _stage_kind(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
+    tables += stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
     warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)

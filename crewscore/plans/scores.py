@@ -26,10 +26,35 @@ def trauma_score(exposures: DataFrame, by_id: bool = False, date_col: str = "cal
     so a hot crew member moves one row per task), then a broadcast of the small
     (category, count) histogram for the mean and rank.
     """
-    keys = (["medic_id"] if by_id else []) + ["last_name", "first_name", "category"]
-    counts = (exposures.withColumn("call_month", month_start(date_col))
-              .groupBy(*keys, "call_month")
-              .agg(F.count_distinct("call_id").alias("monthly_exposure_count")))
+    return score_from_counts(monthly_counts(exposures, by_id, date_col), by_id)
+
+
+def _keys(by_id: bool) -> list[str]:
+    return (["medic_id"] if by_id else []) + ["last_name", "first_name", "category"]
+
+
+def monthly_counts(exposures: DataFrame, by_id: bool = False, date_col: str = "call_date") -> DataFrame:
+    """Distinct exposure calls per person (name or ID), category and month."""
+    return (exposures.withColumn("call_month", month_start(date_col))
+            .groupBy(*_keys(by_id), "call_month")
+            .agg(F.count_distinct("call_id").alias("monthly_exposure_count")))
+
+
+def add_counts(base: DataFrame, delta: DataFrame, by_id: bool = False) -> DataFrame:
+    """Monthly counts after new calls: the sum of both per key.
+
+    Exact when the new calls' IDs are not among the base's calls, which
+    insert-if-absent loading guarantees.
+    """
+    keys = _keys(by_id) + ["call_month"]
+    return (base.select(*keys, "monthly_exposure_count")
+            .unionByName(delta.select(*keys, "monthly_exposure_count"))
+            .groupBy(*keys).agg(F.sum("monthly_exposure_count").cast("long")
+                                .alias("monthly_exposure_count")))
+
+
+def score_from_counts(counts: DataFrame, by_id: bool = False) -> DataFrame:
+    """The score rows for given monthly counts: the category mean and rank added."""
     scored = with_category_standing(counts, "monthly_exposure_count")
-    return scored.select(*keys, "call_month", "monthly_exposure_count", "service_wide_avg",
+    return scored.select(*_keys(by_id), "call_month", "monthly_exposure_count", "service_wide_avg",
                          "rank_in_category")

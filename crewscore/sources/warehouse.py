@@ -55,8 +55,16 @@ APPEND_TABLES = {
     "calls_quarantine": schemas.QUARANTINE,
     "load_report": LOAD_REPORT,
 }
+EXPOSURE_COUNTS = T.StructType([
+    T.StructField("last_name", T.StringType()),
+    T.StructField("first_name", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("call_month", T.DateType()),
+    T.StructField("monthly_exposure_count", T.LongType()),
+])
 SNAPSHOT_TABLES = {
     "trauma_score": schemas.TRAUMA_SCORE,
+    "exposure_counts": EXPOSURE_COUNTS,
 }
 
 
@@ -129,9 +137,16 @@ class Warehouse:
         # The commit log has one row per load, so it is broadcast.
         return data.join(F.broadcast(keys), list(PARTITIONS), "left_semi")
 
-    def read(self, name: str) -> DataFrame:
-        """The committed contents of table ``name``."""
-        return self._visible(name, self.commits()).drop(*PARTITIONS)
+    def read(self, name: str, loads=None) -> DataFrame:
+        """The committed contents of table ``name``.
+
+        ``loads`` optionally restricts the rows to loads whose ID meets a
+        condition, given as a function from the ``load_id`` column to a Column.
+        """
+        commits = self.commits()
+        if loads is not None:
+            commits = commits.filter(loads(F.col("load_id")))
+        return self._visible(name, commits).drop(*PARTITIONS)
 
     def read_load(self, name: str, load_id: str) -> DataFrame:
         """The rows of table ``name`` committed by load ``load_id``."""
