@@ -44,17 +44,24 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
     invalid = (checked.filter(F.size("errors") > 0)
                .select(*keep, F.lit(QUARANTINED).alias("status"), "errors"))
     valid = checked.filter(F.size("errors") == 0).select(*keep)
-    keys = stored_keys.select(key)
-    stored = (valid.join(keys, key, "left_semi")
+    # The stored table is only scanned: its key column is probed against the
+    # batch's distinct keys (broadcast when adaptive execution measures them
+    # small), so the history is never shuffled for a load.
+    batch_keys = valid.select(key).distinct()
+    hits = (stored_keys.select(key).join(batch_keys, key, "left_semi").distinct()
+            .withColumn("_stored", F.lit(True)))
+    flagged = valid.join(hits, key, "left")
+    stored = (flagged.filter(F.col("_stored"))
               .select(*keep, F.lit(SKIPPED).alias("status"),
                       F.lit(None).cast("array<string>").alias("errors")))
-    fresh = valid.join(keys, key, "left_anti")
+    fresh = flagged.filter(F.col("_stored").isNull()).drop("_stored")
     candidates = fresh.select(key, order.alias("o"), values.alias("v"))
     if prior is not None:
         earlier = F.struct(F.lit(0).alias("tier"), F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
                            F.lit(None).cast("string").alias("file_name"),
                            F.lit(None).cast("int").alias("line_no"))
-        candidates = candidates.unionByName(prior.select(key, earlier.alias("o"), values.alias("v")))
+        relevant = prior.join(batch_keys, key, "left_semi")
+        candidates = candidates.unionByName(relevant.select(key, earlier.alias("o"), values.alias("v")))
     winners = (candidates.groupBy(key)
                .agg(F.min(F.struct(F.col("o"), F.col("v"))).alias("_w")))
     judged = fresh.join(winners, key)
