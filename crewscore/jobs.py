@@ -38,6 +38,12 @@ def _score(spark: SparkSession, tables_dir: str, by_id: bool = False) -> DataFra
     return scores.trauma_score(exposures.all_exposures(calls, staff, AS_OF), by_id=by_id)
 
 
+def _counts(spark: SparkSession, tables_dir: str, by_id: bool = False) -> DataFrame:
+    """The score's monthly counts without mean and rank, for reports that read only counts."""
+    calls, staff = _inputs(spark, tables_dir)
+    return scores.monthly_counts(exposures.all_exposures(calls, staff, AS_OF), by_id=by_id)
+
+
 def all_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = exposures.all_exposures(*_inputs(spark, tables_dir), AS_OF)
     df.createOrReplaceTempView("all_exposures")
@@ -100,63 +106,63 @@ def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_staff_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_staff_by_category(_score(spark, tables_dir), ALL_TIME_K)
+    return reports.top_staff_by_category(_counts(spark, tables_dir), ALL_TIME_K)
 
 
 def staff_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.staff_options(_score(spark, tables_dir))
+    return reports.staff_options(_counts(spark, tables_dir))
 
 
 def category_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.category_options(_score(spark, tables_dir))
+    return reports.category_options(_counts(spark, tables_dir))
 
 
 def window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.window_totals(_score(spark, tables_dir), MONTHS)
+    return reports.window_totals(_counts(spark, tables_dir), MONTHS)
 
 
 def window_totals_by_medic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.window_totals(_score(spark, tables_dir, by_id=True), MONTHS, by_id=True)
+    return reports.window_totals(_counts(spark, tables_dir, by_id=True), MONTHS, by_id=True)
 
 
 def rolling_top(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rolling_top(_score(spark, tables_dir), MONTHS, TOP_K)
+    return reports.rolling_top(_counts(spark, tables_dir), MONTHS, TOP_K)
 
 
 def rolling_for_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rolling_for_staff(_score(spark, tables_dir), PICKED_NAME, MONTHS)
+    return reports.rolling_for_staff(_counts(spark, tables_dir), PICKED_NAME, MONTHS)
 
 
 def service_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_median(_score(spark, tables_dir), MONTHS)
+    return reports.service_median(_counts(spark, tables_dir), MONTHS)
 
 
 def service_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_median_approx(_score(spark, tables_dir), MONTHS)
+    return reports.service_median_approx(_counts(spark, tables_dir), MONTHS)
 
 
 def staff_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.staff_vs_median(_score(spark, tables_dir), PICKED_NAME, MONTHS)
+    return reports.staff_vs_median(_counts(spark, tables_dir), PICKED_NAME, MONTHS)
 
 
 def service_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_total(_score(spark, tables_dir), MONTHS)
+    return reports.service_total(_counts(spark, tables_dir), MONTHS)
 
 
 def service_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_average(_score(spark, tables_dir), MONTHS)
+    return reports.service_average(_counts(spark, tables_dir), MONTHS)
 
 
 def service_average_by_medic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_average(_score(spark, tables_dir, by_id=True), MONTHS, by_id=True)
+    return reports.service_average(_counts(spark, tables_dir, by_id=True), MONTHS, by_id=True)
 
 
 def rolling_with_service(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rolling_with_service(_score(spark, tables_dir), MONTHS, TOP_K)
+    return reports.rolling_with_service(_counts(spark, tables_dir), MONTHS, TOP_K)
 
 
 def exposure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.exposure_alerts(_score(spark, tables_dir), ALERT_THRESHOLD, MONTHS)
+    return reports.exposure_alerts(_counts(spark, tables_dir), ALERT_THRESHOLD, MONTHS)
 
 
 def staff_exposure_history(spark: SparkSession, tables_dir: str) -> DataFrame:

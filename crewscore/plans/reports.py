@@ -1,9 +1,11 @@
 """Dashboard reports over the monthly score.
 
 ``score`` below is the output of ``trauma_score`` (or, for the ``by_medic``
-reports, of ``trauma_score(..., by_id=True)``).  Several reports read the score
-more than once; callers running many of them should persist it or read the
-stored score.
+reports, of ``trauma_score(..., by_id=True)``).  Reports other than
+``monthly_report`` and ``staff_exposure_history`` read only the monthly counts,
+so ``monthly_counts`` can stand in for the score and spares the mean and rank.
+Several reports read the score more than once; callers running many of them
+should persist it or read the stored score.
 """
 
 from __future__ import annotations
