@@ -23,11 +23,16 @@ from crewscore.sources.warehouse import Warehouse, new_attempt
 QUARANTINE_TABLE = {"staff": "staff_quarantine", "calls": "calls_quarantine"}
 
 
+def checked_lines(lines: DataFrame, fmt: ExtractFormat,
+                  roster_ids: DataFrame | None = None) -> DataFrame:
+    """Data lines parsed, converted and checked, with their ``errors``."""
+    return with_errors(typed_lines(lines, fmt), fmt, roster_ids)
+
+
 def line_outcomes(lines: DataFrame, fmt: ExtractFormat, stored: DataFrame,
                   roster_ids: DataFrame | None = None, prior: DataFrame | None = None) -> DataFrame:
     """Every data line's outcome against the stored table (and roster, for calls)."""
-    checked = with_errors(typed_lines(lines, fmt), fmt, roster_ids)
-    return judge(checked, fmt, stored.select(fmt.key), prior)
+    return judge(checked_lines(lines, fmt, roster_ids), fmt, stored.select(fmt.key), prior)
 
 
 def accepted_rows(outcomes: DataFrame, fmt: ExtractFormat) -> DataFrame:
@@ -58,10 +63,12 @@ def stage_load(warehouse: Warehouse, fmt: ExtractFormat, lines: DataFrame, roste
     ``stored`` defaults to the table's committed rows.  Returns the tables staged.
     """
     stored = warehouse.read(fmt.kind) if stored is None else stored
-    # The accepted rows, the quarantine and the report all read the same judged
-    # lines; they are kept after the first write.  Their lineage is a few steps
-    # from files, so a lost executor's share is simply recomputed.
-    outcomes = line_outcomes(lines, fmt, stored, roster_ids, prior).persist(StorageLevel.MEMORY_AND_DISK)
+    # The judgement reads the checked lines in several branches, and the
+    # accepted rows, the quarantine and the report all read the judged lines, so
+    # both are kept once computed.  Their lineage is a few steps from files, so
+    # a lost executor's share is simply recomputed.
+    checked = checked_lines(lines, fmt, roster_ids).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = judge(checked, fmt, stored.select(fmt.key), prior).persist(StorageLevel.MEMORY_AND_DISK)
     q_table = QUARANTINE_TABLE[fmt.kind]
     already = warehouse.read(q_table).select(*LINE_KEY)
     new_quarantine = quarantine_rows(outcomes).join(already, list(LINE_KEY), "left_anti")
@@ -69,6 +76,7 @@ def stage_load(warehouse: Warehouse, fmt: ExtractFormat, lines: DataFrame, roste
     warehouse.stage(q_table, new_quarantine, load_id, attempt)
     warehouse.stage("load_report", delivery_report(lines, outcomes, fmt.kind), load_id, attempt)
     outcomes.unpersist()
+    checked.unpersist()
     return [fmt.kind, q_table, "load_report"]
 
 
