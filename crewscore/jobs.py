@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewscore import schemas
 from crewscore.loading import extracts
-from crewscore.plans import (comparisons, exposures, integrity, pediatric, reports, scores, stations,
-                             synthetic)
+from crewscore.plans import (comparisons, exposures, integrity, pediatric, reports, rules, scores,
+                             stations, synthetic, trends)
 from crewscore.session import fresh_folder
 from crewscore.sources import csv_export, tables
 
@@ -250,3 +250,17 @@ def synthetic_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return synthetic.synthetic_calls(spark, tables.staff(spark, tables_dir),
                                      tables.problem_codes(spark, tables_dir), n=100_000, seed=7,
                                      start=dt.date(2022, 1, 1), end=dt.date(2024, 12, 31))
+
+
+def service_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.service_monthly_totals(exposures.all_exposures(*_inputs(spark, tables_dir), AS_OF))
+
+
+def station_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls, staff = _inputs(spark, tables_dir)
+    seated = exposures.exposures(calls, staff, AS_OF, rules.deployed_rules(), extra=("station",))
+    return trends.station_exposures(seated)
+
+
+def last_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.last_exposure(exposures.all_exposures(*_inputs(spark, tables_dir), AS_OF), AS_OF)

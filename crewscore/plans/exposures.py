@@ -36,16 +36,18 @@ def with_patient_age(calls: DataFrame, as_of: str | dt.date | Column | None) ->
 
 
 def exposures(calls: DataFrame, staff: DataFrame, as_of: str | dt.date | Column | None,
-              rules: Sequence[Rule], seats: int = 3, date_col: str = "call_date") -> DataFrame:
+              rules: Sequence[Rule], seats: int = 3, date_col: str = "call_date",
+              extra: Sequence[str] = ()) -> DataFrame:
     """Crew-seat exposures under ``rules``; repeated call rows and double seats repeat.
 
     ``date_col`` picks the date each row carries: ``call_date`` (the call's date)
-    or ``date_of_call`` (the full dispatch timestamp).
+    or ``date_of_call`` (the full dispatch timestamp).  ``extra`` call columns
+    (such as ``station``) are carried along at the end.
     """
     matched = classify(with_patient_age(calls, as_of), rules)
-    seated = explode_seats(matched, keep=("call_id", date_col, "category"), seats=seats)
+    seated = explode_seats(matched, keep=("call_id", date_col, "category", *extra), seats=seats)
     return (seated.join(roster_names(staff), "medic_id")
-            .select("medic_id", "last_name", "first_name", "call_id", date_col, "category"))
+            .select("medic_id", "last_name", "first_name", "call_id", date_col, "category", *extra))
 
 
 def all_exposures(calls: DataFrame, staff: DataFrame, as_of: str | dt.date | Column) -> DataFrame:

@@ -1,0 +1,35 @@
+WITH patient_ages AS (
+    SELECT *,
+           CAST(year(DATE '2025-01-01') - year(date_of_birth)
+                - CASE WHEN month(DATE '2025-01-01') * 100 + day(DATE '2025-01-01')
+                            < month(date_of_birth) * 100 + day(date_of_birth) THEN 1 ELSE 0 END
+                AS INTEGER) AS patient_age,
+           CAST(date_of_call AS DATE) AS call_date
+    FROM ambulance_calls
+),
+crew AS (
+    SELECT p.attending_paramedic_id AS medic_id, s.last_name, s.first_name, p.call_id, p.patient_age, p.problem_code, p.hospital_type, p.ctas, p.call_date, p.date_of_call, p.station
+    FROM patient_ages p JOIN paramedics s ON p.attending_paramedic_id = s.moh_id
+    UNION ALL
+    SELECT p.paramedic_2_id AS medic_id, s.last_name, s.first_name, p.call_id, p.patient_age, p.problem_code, p.hospital_type, p.ctas, p.call_date, p.date_of_call, p.station
+    FROM patient_ages p JOIN paramedics s ON p.paramedic_2_id = s.moh_id
+    UNION ALL
+    SELECT p.paramedic_3_id AS medic_id, s.last_name, s.first_name, p.call_id, p.patient_age, p.problem_code, p.hospital_type, p.ctas, p.call_date, p.date_of_call, p.station
+    FROM patient_ages p JOIN paramedics s ON p.paramedic_3_id = s.moh_id
+),
+exposures AS (
+    SELECT medic_id, last_name, first_name, call_id, call_date, station, 'Ped VSA' AS category
+    FROM crew WHERE patient_age < 18 AND problem_code IN (1, 2)
+    UNION ALL
+    SELECT medic_id, last_name, first_name, call_id, call_date, station, 'Traumatic VSA' AS category
+    FROM crew WHERE problem_code = 1
+    UNION ALL
+    SELECT medic_id, last_name, first_name, call_id, call_date, station, 'Trauma By-pass' AS category
+    FROM crew WHERE hospital_type = 'Trauma Center'
+    UNION ALL
+    SELECT medic_id, last_name, first_name, call_id, call_date, station, 'Young Adult VSA' AS category
+    FROM crew WHERE patient_age > 18 AND patient_age < 60 AND problem_code IN (1, 2)
+)
+SELECT station, category, CAST(count(DISTINCT call_id) AS BIGINT) AS exposure_calls,
+       CAST(count(DISTINCT medic_id) AS BIGINT) AS staff_exposed
+FROM exposures GROUP BY station, category
