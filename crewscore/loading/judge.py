@@ -40,22 +40,17 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
     values = F.struct(*[F.col(c) for c in fmt.columns])
     order = F.struct(F.lit(1).alias("tier"), F.col("arrived_at"), F.col("file_name"), F.col("line_no"))
     keep = [*LINE_KEY, "line", *fmt.columns]
+    is_valid = F.size("errors") == 0
 
-    invalid = (checked.filter(F.size("errors") > 0)
-               .select(*keep, F.lit(QUARANTINED).alias("status"), "errors"))
-    valid = checked.filter(F.size("errors") == 0).select(*keep)
     # The stored table is only scanned: its key column is probed against the
     # batch's distinct keys (broadcast when adaptive execution measures them
     # small), so the history is never shuffled for a load.
-    batch_keys = valid.select(key).distinct()
+    batch_keys = checked.filter(is_valid).select(key).distinct()
     hits = (stored_keys.select(key).join(batch_keys, key, "left_semi").distinct()
             .withColumn("_stored", F.lit(True)))
-    flagged = valid.join(hits, key, "left")
-    stored = (flagged.filter(F.col("_stored"))
-              .select(*keep, F.lit(SKIPPED).alias("status"),
-                      F.lit(None).cast("array<string>").alias("errors")))
-    fresh = flagged.filter(F.col("_stored").isNull()).drop("_stored")
-    candidates = fresh.select(key, order.alias("o"), values.alias("v"))
+    flagged = checked.select(*keep, "errors").join(hits, key, "left")
+    fresh = is_valid & F.col("_stored").isNull()
+    candidates = flagged.filter(fresh).select(key, order.alias("o"), values.alias("v"))
     if prior is not None:
         earlier = F.struct(F.lit(0).alias("tier"), F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
                            F.lit(None).cast("string").alias("file_name"),
@@ -64,14 +59,16 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
         candidates = candidates.unionByName(relevant.select(key, earlier.alias("o"), values.alias("v")))
     winners = (candidates.groupBy(key)
                .agg(F.min(F.struct(F.col("o"), F.col("v"))).alias("_w")))
-    judged = fresh.join(winners, key)
-    status = (F.when(order == F.col("_w.o"), F.lit(ACCEPTED))
+    judged = flagged.join(winners, key, "left")
+    status = (F.when(~is_valid, F.lit(QUARANTINED))
+              .when(F.col("_stored"), F.lit(SKIPPED))
+              .when(order == F.col("_w.o"), F.lit(ACCEPTED))
               .when(values.eqNullSafe(F.col("_w.v")), F.lit(SKIPPED))
               .otherwise(F.lit(QUARANTINED)))
-    first = (judged.withColumn("status", status)
-             .withColumn("errors", F.when(F.col("status") == QUARANTINED, F.array(F.lit(CONFLICT))))
-             .select(*keep, "status", "errors"))
-    return invalid.unionByName(stored).unionByName(first)
+    errors = (F.when(~is_valid, F.col("errors"))
+              .when(F.col("_stored").isNull() & ~(order == F.col("_w.o"))
+                    & ~values.eqNullSafe(F.col("_w.v")), F.array(F.lit(CONFLICT))))
+    return judged.select(*keep, status.alias("status"), errors.alias("errors"))
 
 
 def delivery_report(lines: DataFrame, outcomes: DataFrame, kind: str) -> DataFrame:

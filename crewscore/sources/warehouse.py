@@ -11,9 +11,9 @@ attempt and the tables.  Readers see only committed attempts, so
 * a snapshot table (such as the stored score) is replaced as a whole by
   committing a new version; readers switch from one complete version to the next.
 
-Uncommitted attempts are pruned at read time by a semi-join on the partition
-columns, which Spark turns into dynamic partition pruning.  One writer at a time
-is assumed.  The commit log holds one small row per load.
+Readers turn the commit log (one small row per load) into a partition filter,
+so uncommitted attempts are pruned while planning.  One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,16 +126,25 @@ class Warehouse:
     def is_committed(self, load_id: str) -> bool:
         return self.commits().filter(F.col("load_id") == load_id).limit(1).count() > 0
 
-    def _visible(self, name: str, commits: DataFrame) -> DataFrame:
+    def _committed(self, name: str, commits: DataFrame) -> list[str]:
+        """``load_id/attempt`` of the commits that make rows of ``name`` visible.
+
+        The commit log is metadata, one small row per load, so it is read into
+        the driver and turned into a partition filter: uncommitted attempts are
+        pruned while planning and their files are never opened.
+        """
+        rows = (commits.filter(F.array_contains("tables", name))
+                .select("load_id", "attempt", "committed_at").collect())
+        if name in self.snapshot_tables and rows:
+            rows = [max(rows, key=lambda r: (r.committed_at, r.load_id))]
+        return [f"{r.load_id}/{r.attempt}" for r in rows]
+
+    def _rows(self, name: str, keys: list[str]) -> DataFrame:
         data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        keys = commits.filter(F.array_contains("tables", name)).select(*PARTITIONS)
-        if name in self.snapshot_tables:
-            latest = Window.orderBy(F.desc("committed_at"), F.desc("load_id"))
-            keys = (commits.filter(F.array_contains("tables", name))
-                    .withColumn("_rn", F.row_number().over(latest))
-                    .filter(F.col("_rn") == 1).select(*PARTITIONS))
-        # The commit log has one row per load, so it is broadcast.
-        return data.join(F.broadcast(keys), list(PARTITIONS), "left_semi")
+        if not keys:
+            return data.filter(F.lit(False)).drop(*PARTITIONS)
+        part = F.concat(F.col("load_id"), F.lit("/"), F.col("attempt"))
+        return data.filter(part.isin(*keys)).drop(*PARTITIONS)
 
     def read(self, name: str, loads=None) -> DataFrame:
         """The committed contents of table ``name``.
@@ -146,20 +155,16 @@ class Warehouse:
         commits = self.commits()
         if loads is not None:
             commits = commits.filter(loads(F.col("load_id")))
-        return self._visible(name, commits).drop(*PARTITIONS)
+        return self._rows(name, self._committed(name, commits))
 
     def read_load(self, name: str, load_id: str) -> DataFrame:
         """The rows of table ``name`` committed by load ``load_id``."""
         commits = self.commits().filter(F.col("load_id") == load_id)
-        data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        keys = commits.filter(F.array_contains("tables", name)).select(*PARTITIONS)
-        return data.join(F.broadcast(keys), list(PARTITIONS), "left_semi").drop(*PARTITIONS)
+        return self._rows(name, self._committed(name, commits))
 
     def read_staged(self, name: str, load_id: str, attempt: str) -> DataFrame:
         """The rows an attempt has staged in table ``name`` (committed or not)."""
-        data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        return (data.filter((F.col("load_id") == load_id) & (F.col("attempt") == attempt))
-                .drop(*PARTITIONS))
+        return self._rows(name, [f"{load_id}/{attempt}"])
 
     def replace(self, name: str, df: DataFrame, load_id: str | None = None) -> str:
         """Stores ``df`` as the new complete version of snapshot table ``name``."""
