@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,8 +39,14 @@ def sf001_load(spark, sf001, tmp_path_factory):
     return warehouse, result
 
 
-def test_load_all_matches_row_by_row_rules(spark, sf001, sf001_load):
-    warehouse, result = sf001_load
+@pytest.mark.parametrize("variant", ["sf0.01", "odd"])
+def test_load_all_matches_row_by_row_rules(spark, data_root, variant, tmp_path_factory):
+    sf001 = os.path.join(data_root, variant)
+    if not os.path.isdir(sf001):
+        pytest.skip(f"no {variant} tables")
+    warehouse = seeded(spark, str(tmp_path_factory.mktemp("wh-" + variant)),
+                       tables.staff(spark, sf001), tables.calls(spark, sf001))
+    result = loader.load_all(warehouse, tables.staff_lines(spark, sf001), tables.call_lines(spark, sf001))
     staff_rows = as_dicts(tables.staff(spark, sf001))
     stored_ids = {r["moh_id"] for r in staff_rows}
     stored_calls = {r["call_id"] for r in as_dicts(tables.calls(spark, sf001).select("call_id"))}
