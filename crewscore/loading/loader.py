@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crewscore.loading.checks import with_errors
 from crewscore.loading.extracts import CALL_FORMAT, LINE_KEY, STAFF_FORMAT, ExtractFormat, typed_lines
-from crewscore.loading.judge import ACCEPTED, QUARANTINED, delivery_report, judge
+from crewscore.loading.outcomes import ACCEPTED, QUARANTINED, decide, delivery_report
 from crewscore.sources.warehouse import Warehouse, new_attempt
 
 QUARANTINE_TABLE = {"staff": "staff_quarantine", "calls": "calls_quarantine"}
@@ -32,7 +32,7 @@ def checked_lines(lines: DataFrame, fmt: ExtractFormat,
 def line_outcomes(lines: DataFrame, fmt: ExtractFormat, stored: DataFrame,
                   roster_ids: DataFrame | None = None, prior: DataFrame | None = None) -> DataFrame:
     """Every data line's outcome against the stored table (and roster, for calls)."""
-    return judge(checked_lines(lines, fmt, roster_ids), fmt, stored.select(fmt.key), prior)
+    return decide(checked_lines(lines, fmt, roster_ids), fmt, stored.select(fmt.key), prior)
 
 
 def accepted_rows(outcomes: DataFrame, fmt: ExtractFormat) -> DataFrame:
@@ -58,17 +58,17 @@ class LoadResult:
 def stage_load(warehouse: Warehouse, fmt: ExtractFormat, lines: DataFrame, roster_ids,
                load_id: str, attempt: str, stored: DataFrame | None = None,
                prior: DataFrame | None = None) -> list[str]:
-    """Judges ``lines`` and stages accepted rows, new quarantine rows and the report.
+    """Decides every line of ``lines`` and stages accepted rows, new quarantine rows and the report.
 
     ``stored`` defaults to the table's committed rows.  Returns the tables staged.
     """
     stored = warehouse.read(fmt.kind) if stored is None else stored
-    # The judgement reads the checked lines in several branches, and the
-    # accepted rows, the quarantine and the report all read the judged lines, so
+    # The decision reads the checked lines in several branches, and the
+    # accepted rows, the quarantine and the report all read the decided lines, so
     # both are kept once computed.  Their lineage is a few steps from files, so
     # a lost executor's share is simply recomputed.
     checked = checked_lines(lines, fmt, roster_ids).persist(StorageLevel.MEMORY_AND_DISK)
-    outcomes = judge(checked, fmt, stored.select(fmt.key), prior).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = decide(checked, fmt, stored.select(fmt.key), prior).persist(StorageLevel.MEMORY_AND_DISK)
     q_table = QUARANTINE_TABLE[fmt.kind]
     already = warehouse.read(q_table).select(*LINE_KEY)
     new_quarantine = quarantine_rows(outcomes).join(already, list(LINE_KEY), "left_anti")
@@ -93,7 +93,7 @@ def load_staff(warehouse: Warehouse, staff_lines: DataFrame, load_id: str | None
 
 
 def load_calls(warehouse: Warehouse, call_lines: DataFrame, load_id: str | None = None) -> LoadResult:
-    """Loads call drops against the stored roster: new call IDs appended, the rest judged."""
+    """Loads call drops against the stored roster: new call IDs appended, the rest set aside."""
     load_id, attempt = load_id or _new_load_id(), new_attempt()
     roster = warehouse.read("staff").select("moh_id")
     tables = stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)

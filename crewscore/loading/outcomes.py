@@ -1,4 +1,4 @@
-"""Insert-if-absent judgement of validated lines: accepted, skipped or quarantined."""
+"""Insert-if-absent decisions for validated lines: accepted, skipped or quarantined."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ QUARANTINED = "quarantined"
 OUTCOME_COLUMNS = (*LINE_KEY, "line", "status", "errors")
 
 
-def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
+def decide(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
           prior: DataFrame | None = None) -> DataFrame:
     """One outcome per line, with the line's typed values.
 
@@ -27,7 +27,7 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
 
     ``prior`` holds rows accepted earlier by the same ingest (one per key, with
     the table's columns).  They count as the earliest line of their key, so a
-    delivery processed later is judged exactly as if all deliveries had been
+    delivery processed later is decided exactly as if all deliveries had been
     loaded at once.
 
     The earliest line per key comes from a min-aggregate over (order, values),
@@ -59,7 +59,7 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
         candidates = candidates.unionByName(relevant.select(key, earlier.alias("o"), values.alias("v")))
     winners = (candidates.groupBy(key)
                .agg(F.min(F.struct(F.col("o"), F.col("v"))).alias("_w")))
-    judged = flagged.join(winners, key, "left")
+    decided = flagged.join(winners, key, "left")
     status = (F.when(~is_valid, F.lit(QUARANTINED))
               .when(F.col("_stored"), F.lit(SKIPPED))
               .when(order == F.col("_w.o"), F.lit(ACCEPTED))
@@ -68,7 +68,7 @@ def judge(checked: DataFrame, fmt: ExtractFormat, stored_keys: DataFrame,
     errors = (F.when(~is_valid, F.col("errors"))
               .when(F.col("_stored").isNull() & ~(order == F.col("_w.o"))
                     & ~values.eqNullSafe(F.col("_w.v")), F.array(F.lit(CONFLICT))))
-    return judged.select(*keep, status.alias("status"), errors.alias("errors"))
+    return decided.select(*keep, status.alias("status"), errors.alias("errors"))
 
 
 def delivery_report(lines: DataFrame, outcomes: DataFrame, kind: str) -> DataFrame:

@@ -130,7 +130,7 @@ class Warehouse:
         """``load_id/attempt`` of the commits that make rows of ``name`` visible.
 
         The commit log is metadata, one small row per load, so it is read into
-        the driver and turned into a partition filter: uncommitted attempts are
+        Spark's driver and turned into a partition filter: uncommitted attempts are
         pruned while planning and their files are never opened.
         """
         rows = (commits.filter(F.array_contains("tables", name))
