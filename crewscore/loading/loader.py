@@ -87,17 +87,19 @@ def _new_load_id() -> str:
 def load_staff(warehouse: Warehouse, staff_lines: DataFrame, load_id: str | None = None) -> LoadResult:
     """Loads roster drops: new staff IDs are appended, bad and conflicting lines quarantined."""
     load_id, attempt = load_id or _new_load_id(), new_attempt()
-    tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
-    warehouse.commit(load_id, attempt, tables)
+    with warehouse.pinned():
+        tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
+        warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
 
 
 def load_calls(warehouse: Warehouse, call_lines: DataFrame, load_id: str | None = None) -> LoadResult:
     """Loads call drops against the stored roster: new call IDs appended, the rest set aside."""
     load_id, attempt = load_id or _new_load_id(), new_attempt()
-    roster = warehouse.read("staff").select("moh_id")
-    tables = stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
-    warehouse.commit(load_id, attempt, tables)
+    with warehouse.pinned():
+        roster = warehouse.read("staff").select("moh_id")
+        tables = stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
+        warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
 
 
@@ -109,9 +111,10 @@ def load_all(warehouse: Warehouse, staff_lines: DataFrame, call_lines: DataFrame
     """
     warehouse.create_tables()
     load_id, attempt = load_id or _new_load_id(), new_attempt()
-    tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
-    roster = (warehouse.read("staff").select("moh_id")
-              .unionByName(warehouse.read_staged("staff", load_id, attempt).select("moh_id")))
-    tables += stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
-    warehouse.commit(load_id, attempt, tables)
+    with warehouse.pinned():
+        tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
+        roster = (warehouse.read("staff").select("moh_id")
+                  .unionByName(warehouse.read_staged("staff", load_id, attempt).select("moh_id")))
+        tables += stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
+        warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)

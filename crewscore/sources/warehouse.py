@@ -18,11 +18,12 @@ assumed.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +83,24 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.append_tables = dict(append_tables or APPEND_TABLES)
         self.snapshot_tables = dict(snapshot_tables or SNAPSHOT_TABLES)
+        self._pinned: list | None = None
+
+    @contextlib.contextmanager
+    def pinned(self) -> Iterator[Warehouse]:
+        """Reads inside the block share one reading of the commit log.
+
+        Commits made through this object inside the block are added to it, so
+        the block sees its own writes.  With one writer at a time (the
+        warehouse's assumption) nothing else can commit meanwhile.
+        """
+        outer = self._pinned
+        if outer is None:
+            self._pinned = self.commits().collect()
+        try:
+            yield self
+        finally:
+            if outer is None:
+                self._pinned = None
 
     # layout
     def path(self, name: str) -> str:
@@ -116,25 +135,37 @@ class Warehouse:
     def commit(self, load_id: str, attempt: str, tables: Iterable[str]) -> None:
         """Makes the attempt's staged rows of ``tables`` visible, all at once."""
         row = (load_id, attempt, sorted(set(tables)), dt.datetime.now())
-        (self.spark.createDataFrame([row], COMMITS).coalesce(1).write.mode("append")
-         .json(self.path("_commits")))
+        frame = self.spark.createDataFrame([row], COMMITS)
+        frame.coalesce(1).write.mode("append").json(self.path("_commits"))
+        if self._pinned is not None:
+            self._pinned.append(Row(**dict(zip(COMMITS.fieldNames(), row))))
 
     # reads
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMITS).json(self.path("_commits"))
 
+    def _commit_rows(self, where=None) -> list:
+        if self._pinned is not None:
+            rows = self._pinned
+            return [r for r in rows if where is None or where(r)]
+        frame = self.commits()
+        return frame.collect() if where is None else [r for r in frame.collect() if where(r)]
+
     def is_committed(self, load_id: str) -> bool:
-        return self.commits().filter(F.col("load_id") == load_id).limit(1).count() > 0
+        return bool(self._commit_rows(lambda r: r.load_id == load_id))
+
+    def has_table(self, name: str) -> bool:
+        """True when some commit made rows of ``name`` visible."""
+        return bool(self._commit_rows(lambda r: name in (r.tables or [])))
 
-    def _committed(self, name: str, commits: DataFrame) -> list[str]:
+    def _committed(self, name: str, where=None) -> list[str]:
         """``load_id/attempt`` of the commits that make rows of ``name`` visible.
 
         The commit log is metadata, one small row per load, so it is read into
-        Spark's driver and turned into a partition filter: uncommitted attempts are
-        pruned while planning and their files are never opened.
+        Spark's driver and turned into a partition filter: uncommitted attempts
+        are pruned while planning and their files are never opened.
         """
-        rows = (commits.filter(F.array_contains("tables", name))
-                .select("load_id", "attempt", "committed_at").collect())
+        rows = self._commit_rows(lambda r: name in (r.tables or []) and (where is None or where(r)))
         if name in self.snapshot_tables and rows:
             rows = [max(rows, key=lambda r: (r.committed_at, r.load_id))]
         return [f"{r.load_id}/{r.attempt}" for r in rows]
@@ -150,17 +181,14 @@ class Warehouse:
         """The committed contents of table ``name``.
 
         ``loads`` optionally restricts the rows to loads whose ID meets a
-        condition, given as a function from the ``load_id`` column to a Column.
+        condition, given as a function from the load ID (a string) to a bool.
         """
-        commits = self.commits()
-        if loads is not None:
-            commits = commits.filter(loads(F.col("load_id")))
-        return self._rows(name, self._committed(name, commits))
+        where = None if loads is None else (lambda r: loads(r.load_id))
+        return self._rows(name, self._committed(name, where))
 
     def read_load(self, name: str, load_id: str) -> DataFrame:
         """The rows of table ``name`` committed by load ``load_id``."""
-        commits = self.commits().filter(F.col("load_id") == load_id)
-        return self._rows(name, self._committed(name, commits))
+        return self._rows(name, self._committed(name, lambda r: r.load_id == load_id))
 
     def read_staged(self, name: str, load_id: str, attempt: str) -> DataFrame:
         """The rows an attempt has staged in table ``name`` (committed or not)."""
