@@ -264,3 +264,9 @@ def station_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def last_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.last_exposure(exposures.all_exposures(*_inputs(spark, tables_dir), AS_OF), AS_OF)
+
+
+def synthetic_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An invented roster the size of the stored one (seed 7)."""
+    size = tables.staff(spark, tables_dir).count()
+    return synthetic.synthetic_staff(spark, size, seed=7)

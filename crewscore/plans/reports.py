@@ -19,6 +19,11 @@ from crewscore.operators.topk import top_distinct_values, top_rows
 NAME = ("last_name", "first_name")
 
 
+def preview(df: DataFrame, n: int = 5, order: list | None = None) -> DataFrame:
+    """The first ``n`` rows; give ``order`` for a repeatable preview."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
 def monthly_report(score: DataFrame) -> DataFrame:
     """Every score row without its month, ordered by category and count (descending).
 

@@ -20,6 +20,16 @@ GIVEN_NAMES = ("Ada", "Bram", "Cleo", "Dario", "Edda", "Finn", "Gaia", "Hugo", "
 FAMILY_NAMES = ("Alder", "Brook", "Calloway", "Dunmore", "Ellery", "Fairley", "Garrow", "Hollis",
                 "Inman", "Jessop", "Kerrow", "Lindqvist", "Marwood", "Norcott", "Oakes", "Penrose")
 
+# Invented staff surnames for generated rosters.
+STAFF_SURNAMES = ("Abbott", "Barlow", "Carver", "Dalton", "Easton", "Fenwick", "Gilmore", "Harlow",
+                  "Ingram", "Jarvis", "Kendall", "Lowry", "Mercer", "Nash", "Oldham", "Prescott")
+# Staff ID range of generated rosters, first and last ID.
+STAFF_ID_RANGE = (19000, 35999)
+# Paramedic level shares in percent: primary care, advanced care.
+LEVEL_SHARES = (("PCP", 76), ("ACP", 24))
+# Home station weights for stations 1 to 6.
+STATION_WEIGHTS = (2, 3, 3, 5, 4, 6)
+
 # Acuity draw: a 0-100 draw shifted per station, then banded.
 STATION_ACUITY_SHIFT = {1: -5, 2: -3, 4: -10, 6: 7}
 # Crew size shares in percent: one, two, three medics.
@@ -29,6 +39,46 @@ BYPASS_CODES = (2.0, 66.0, 67.0)
 MAX_AGE_DAYS = 110 * 365
 
 
+def synthetic_staff(spark: SparkSession, n: int, seed: int) -> DataFrame:
+    """An invented roster of ``n`` staff with unique IDs and the service's mix.
+
+    IDs are a seeded permutation of the ID range, so they are unique without any
+    shuffle; levels and home stations are weighted draws; platoons 1-4 rotate.
+    """
+    low, high = STAFF_ID_RANGE
+    size = high - low + 1
+    if n > size:
+        raise ValueError(f"at most {size} staff fit the ID range")
+    # A multiplier coprime with the range size makes id -> (a * id + b) mod size a bijection.
+    a = next(m for m in range(7919 + seed % 1000, size) if _gcd(m, size) == 1)
+    b = seed % size
+    level_draw = _draw("level", seed, 100)
+    level = F.when(level_draw < LEVEL_SHARES[0][1], F.lit(LEVEL_SHARES[0][0])).otherwise(F.lit(LEVEL_SHARES[1][0]))
+    station_draw = _draw("station", seed, sum(STATION_WEIGHTS))
+    cases = None
+    bound = 0
+    for number, weight in enumerate(STATION_WEIGHTS, start=1):
+        bound += weight
+        cases = (F.when(station_draw < bound, F.lit(number)) if cases is None
+                 else cases.when(station_draw < bound, F.lit(number)))
+    surname = F.element_at(F.array(*[F.lit(x) for x in STAFF_SURNAMES]),
+                           (_draw("surname", seed, len(STAFF_SURNAMES)) + 1).cast("int"))
+    given = F.element_at(F.array(*[F.lit(x) for x in GIVEN_NAMES]),
+                         (_draw("first", seed, len(GIVEN_NAMES)) + 1).cast("int"))
+    return spark.range(n).select(
+        (F.lit(low) + F.pmod(F.col("id") * F.lit(a) + F.lit(b), F.lit(size))).cast("long").alias("moh_id"),
+        surname.alias("last_name"), given.alias("first_name"), level.alias("level"),
+        cases.cast("int").alias("station"),
+        (F.pmod(F.col("id"), F.lit(4)) + 1).cast("int").alias("platoon"),
+    )
+
+
+def _gcd(x: int, y: int) -> int:
+    while y:
+        x, y = y, x % y
+    return x
+
+
 def _draw(tag: str, seed: int, modulus: int | Column) -> Column:
     modulus = modulus if isinstance(modulus, Column) else F.lit(modulus)
     return F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(tag)), modulus.cast("long"))

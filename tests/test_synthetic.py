@@ -64,3 +64,30 @@ def test_independent_of_partitioning(spark, sf001):
     a = synthetic_calls(spark, staff.repartition(5), codes, 5_000, 3, START, END)
     b = synthetic_calls(spark, staff.coalesce(1), codes.repartition(3), 5_000, 3, START, END)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_synthetic_staff_mix(spark):
+    from crewscore.plans.synthetic import synthetic_staff
+    staff = synthetic_staff(spark, 8000, 11).toPandas()
+    assert len(staff) == 8000 and staff.moh_id.is_unique
+    assert staff.moh_id.between(19000, 35999).all()
+    assert abs((staff.level == "PCP").mean() - 0.76) < 0.02
+    shares = staff.station.value_counts(normalize=True)
+    for station, weight in zip(range(1, 7), (2, 3, 3, 5, 4, 6)):
+        assert abs(shares[station] - weight / 23) < 0.02
+    assert set(staff.platoon) == {1, 2, 3, 4}
+    assert staff.last_name.notna().all() and staff.first_name.notna().all()
+
+
+def test_read_csv_with_overrides(spark, scratch):
+    import os
+    from pyspark.sql import types as T
+    from crewscore.sources.csv_read import read_csv
+    path = os.path.join(scratch, "drop.csv")
+    with open(path, "w") as f:
+        # Made-up rows for the test.
+        f.write('call_id,patient,date_of_birth,ctas\n1,"Jo ""J"", Doe",2001-02-03,2\n2,,2010-01-01,\n')
+    df = read_csv(spark, path, {"date_of_birth": T.DateType()})
+    rows = df.collect()
+    assert dict(df.dtypes)["date_of_birth"] == "date" and dict(df.dtypes)["ctas"] == "int"
+    assert rows[0].patient == 'Jo "J", Doe' and rows[1].patient is None and rows[1].ctas is None
