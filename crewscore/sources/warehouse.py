@@ -23,6 +23,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,12 +119,22 @@ class Warehouse:
                             + [T.StructField(p, T.StringType()) for p in PARTITIONS])
 
     # setup
+    def _exists(self, path: str, schema: T.StructType, fmt: str) -> bool:
+        try:
+            self.spark.read.schema(schema).format(fmt).load(path)
+            return True
+        except AnalysisException:
+            return False
+
     def create_tables(self) -> None:
-        """Creates every table and the commit log if missing; existing data is untouched."""
+        """Creates every missing table and the commit log; existing data is untouched."""
         for name in list(self.append_tables) + list(self.snapshot_tables):
-            (self.spark.createDataFrame([], self._stored_schema(name)).write.mode("append")
-             .partitionBy(*PARTITIONS).parquet(self.path(name)))
-        self.spark.createDataFrame([], COMMITS).write.mode("append").json(self.path("_commits"))
+            schema = self._stored_schema(name)
+            if not self._exists(self.path(name), schema, "parquet"):
+                (self.spark.createDataFrame([], schema).write.mode("append")
+                 .partitionBy(*PARTITIONS).parquet(self.path(name)))
+        if not self._exists(self.path("_commits"), COMMITS, "json"):
+            self.spark.createDataFrame([], COMMITS).write.mode("append").json(self.path("_commits"))
 
     # writes
     def stage(self, name: str, df: DataFrame, load_id: str, attempt: str) -> None:
