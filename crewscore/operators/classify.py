@@ -31,5 +31,7 @@ def classify(df: DataFrame, rules: Sequence[Rule], label_col: str = "category")
     filtered on the disjunction first, so that the filter runs right after the scan
     and only matching rows are exploded.
     """
-    labels = F.array_compact(F.array(*[F.when(r.condition, F.lit(r.label)) for r in rules]))
-    return df.filter(matches_any(rules)).withColumn(label_col, F.explode(labels))
+    # A plain array keeps the explode inside generated code; empty slots are dropped after.
+    labels = F.array(*[F.when(r.condition, F.lit(r.label)) for r in rules])
+    return (df.filter(matches_any(rules)).withColumn(label_col, F.explode(labels))
+            .filter(F.col(label_col).isNotNull()))

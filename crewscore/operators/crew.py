@@ -32,7 +32,9 @@ def explode_seats(calls: DataFrame, keep: Sequence[str] = ("call_id",), seats: i
         if number in seat_filters:
             condition = condition & F.coalesce(seat_filters[number], F.lit(False))
         entries.append(F.when(condition, entry))
-    return (calls.select(*keep, F.explode(F.array_compact(F.array(*entries))).alias("_seat"))
+    # A plain array keeps the explode inside generated code; empty seats are dropped after.
+    return (calls.select(*keep, F.explode(F.array(*entries)).alias("_seat"))
+            .filter(F.col("_seat").isNotNull())
             .select(*keep, F.col("_seat.seat").alias("seat"), F.col("_seat.medic_id").alias("medic_id")))
 
 
