@@ -57,16 +57,8 @@ APPEND_TABLES = {
     "calls_quarantine": schemas.QUARANTINE,
     "load_report": LOAD_REPORT,
 }
-EXPOSURE_COUNTS = T.StructType([
-    T.StructField("last_name", T.StringType()),
-    T.StructField("first_name", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("call_month", T.DateType()),
-    T.StructField("monthly_exposure_count", T.LongType()),
-])
 SNAPSHOT_TABLES = {
     "trauma_score": schemas.TRAUMA_SCORE,
-    "exposure_counts": EXPOSURE_COUNTS,
 }
 
 
