@@ -270,3 +270,8 @@ def synthetic_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An invented roster the size of the stored one (seed 7)."""
     size = tables.staff(spark, tables_dir).count()
     return synthetic.synthetic_staff(spark, size, seed=7)
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calls, staff = _inputs(spark, tables_dir)
+    return integrity.check_constraints(staff, calls)

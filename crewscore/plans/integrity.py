@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewscore import schemas
 from crewscore.operators.crew import explode_seats
 
 
@@ -57,3 +58,28 @@ def namesake_report(staff: DataFrame) -> DataFrame:
     return (staff.join(shared, name, "left_semi").groupBy(*name)
             .agg(F.sort_array(F.collect_list("moh_id")).alias("moh_ids"))
             .withColumn("staff_count", F.size("moh_ids").cast("long")))
+
+
+def constraint_violations(df: DataFrame, table_name: str, key: str, required: tuple[str, ...],
+                          max_length: dict[str, int]) -> DataFrame:
+    """Stored rows that break a required-column or text-length rule, with every reason.
+
+    ``errors`` holds 'missing:C' for a null required column and 'too_long:C' for
+    text over its limit (trailing spaces not counted), sorted.  A narrow
+    projection and filter per row: nothing is shuffled.
+    """
+    reasons = ([F.when(F.col(c).isNull(), F.lit(f"missing:{c}")) for c in required]
+               + [F.when(F.length(F.rtrim(F.col(c))) > n, F.lit(f"too_long:{c}"))
+                  for c, n in max_length.items()])
+    errors = F.array_sort(F.array_compact(F.array(*reasons)))
+    return (df.select(F.lit(table_name).alias("table_name"), F.col(key).cast("long").alias("key_value"),
+                      errors.alias("errors"))
+            .filter(F.size("errors") > 0))
+
+
+def check_constraints(staff: DataFrame, calls: DataFrame) -> DataFrame:
+    """Roster and call rows that break their tables' required-column and length rules."""
+    return (constraint_violations(staff, "paramedics", "moh_id", schemas.STAFF_REQUIRED,
+                                  schemas.STAFF_MAX_LENGTH)
+            .unionByName(constraint_violations(calls, "ambulance_calls", "call_id",
+                                               schemas.CALL_REQUIRED, schemas.CALL_MAX_LENGTH)))

@@ -104,3 +104,17 @@ def test_namesakes_merge_in_score_but_not_by_id(inputs):
     by_id = scores.trauma_score(ex, by_id=True).filter("last_name = 'Chen'").collect()
     assert all(r.monthly_exposure_count == 1 for r in by_name) and len(by_name) == 2
     assert sorted({r.medic_id for r in by_id}) == [19003, 19004] and len(by_id) == 4
+
+
+def test_check_constraints_reports_every_reason(spark):
+    import datetime as dt
+    from crewscore import schemas
+    from crewscore.plans.integrity import check_constraints
+    # Made-up rows that break the stored tables' rules.
+    staff = spark.createDataFrame([(1, None, "A" * 51, "PCP", 1, 1), (2, "Lee", "Ann", "ACP", 1, 1)],
+                                  schemas.STAFF)
+    calls = spark.createDataFrame([(9, "x" * 81, None, None, 1.0, None, None, "Trauma Center   ", 1, None, None)],
+                                  schemas.CALLS)
+    rows = {(r.table_name, r.key_value): r.errors for r in check_constraints(staff, calls).collect()}
+    assert rows == {("paramedics", 1): ["missing:last_name", "too_long:first_name"],
+                    ("ambulance_calls", 9): ["missing:ctas", "missing:date_of_call", "too_long:patient"]}
