@@ -29,6 +29,15 @@ def checked_lines(lines: DataFrame, fmt: ExtractFormat,
     return with_errors(typed_lines(lines, fmt), fmt, roster_ids)
 
 
+def split_quarantine(lines: DataFrame, fmt: ExtractFormat,
+                     roster_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of the valid lines, rejected lines with their errors), without any key rules."""
+    checked = checked_lines(lines, fmt, roster_ids)
+    valid = checked.filter(F.size("errors") == 0).select(*fmt.columns)
+    rejected = checked.filter(F.size("errors") > 0).select(*LINE_KEY, "line", "errors")
+    return valid, rejected
+
+
 def line_outcomes(lines: DataFrame, fmt: ExtractFormat, stored: DataFrame,
                   roster_ids: DataFrame | None = None, prior: DataFrame | None = None) -> DataFrame:
     """Every data line's outcome against the stored table (and roster, for calls)."""

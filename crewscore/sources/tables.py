@@ -45,3 +45,9 @@ def register_views(spark: SparkSession, tables_dir: str,
     """Registers each table as a temporary view under its own name, for ``spark.sql``."""
     for name in names:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+
+
+def drop_views(spark: SparkSession, names: tuple[str, ...]) -> None:
+    """Drops the named temporary views that exist."""
+    for name in names:
+        spark.catalog.dropTempView(name)

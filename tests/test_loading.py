@@ -155,3 +155,18 @@ def test_cast_lines_keeps_every_line(spark, sf001):
     assert out.count() == lines.filter("line_no > 1").count()
     bad = out.filter(F.col("ctas").isNull()).count()
     assert bad > 0
+
+
+def test_split_quarantine_partitions_the_lines(spark, sf001):
+    from crewscore.loading.loader import split_quarantine
+    lines = tables.call_lines(spark, sf001)
+    valid, rejected = split_quarantine(lines, CALL_FORMAT, tables.staff(spark, sf001).select("moh_id"))
+    assert valid.count() + rejected.count() == lines.filter("line_no > 1").count()
+    assert rejected.filter(F.size("errors") == 0).count() == 0
+
+
+def test_views_register_and_drop(spark, sf0001):
+    tables.register_views(spark, sf0001)
+    assert spark.sql("SELECT count(*) AS n FROM paramedics").collect()[0].n > 0
+    tables.drop_views(spark, ("paramedics",))
+    assert not spark.catalog.tableExists("paramedics")
