@@ -50,20 +50,38 @@ def raw_name(column: str) -> str:
     return f"_raw_{column}"
 
 
+def delivery_headers(lines: DataFrame) -> DataFrame:
+    """Each delivery's header fields, from its line 1."""
+    return (lines.filter(F.col("line_no") == 1)
+            .select(*DELIVERY, csv_fields("line").alias("_header")))
+
+
 def typed_lines(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
     """Data lines with each field as text (``_raw_<col>``) and converted (``<col>``).
 
-    Adds ``_field_count`` and ``_well_formed``.  A missing trailing field is
-    null and extra fields are ignored here; the checks decide what that means.
-    Everything is a projection of the line, so no data moves.
+    Fields are bound by name through the delivery's own header line, so a drop
+    that lists its columns in another order still lands in the right columns.
+    Adds ``_field_count``, ``_well_formed`` and ``_header_ok`` (the header holds
+    exactly the format's columns, once each).  A missing trailing field is null
+    and extra fields are ignored here; the checks decide what that means.  The
+    headers, one per delivery, meet the lines in an equi-join that adaptive
+    execution broadcasts while they are few; the rest is a projection.
     """
-    fields = csv_fields("line")
-    data = lines.filter(F.col("line_no") > 1).select(*LINE_KEY, "line", fields.alias("_fields"))
-    positions = {name: i + 1 for i, name in enumerate(fmt.header)}
-    raw = {raw_name(c): F.try_element_at("_fields", F.lit(positions[c])) for c in fmt.columns}
+    data = (lines.filter(F.col("line_no") > 1).select(*LINE_KEY, "line")
+            .join(delivery_headers(lines), list(DELIVERY), "left")
+            .select(*LINE_KEY, "line", csv_fields("line").alias("_fields"), "_header"))
+    names = F.array(*[F.lit(c) for c in fmt.header])
+    header_ok = F.coalesce(
+        (F.size("_header") == len(fmt.header))
+        & (F.size(F.array_distinct("_header")) == len(fmt.header))
+        & (F.size(F.array_intersect("_header", names)) == len(fmt.header)), F.lit(False))
+    raw = {}
+    for c in fmt.columns:
+        position = F.coalesce(F.array_position("_header", F.lit(c)), F.lit(0)).cast("int")
+        raw[raw_name(c)] = F.when(position > 0, F.try_element_at("_fields", position))
     types = schemas.field_types(fmt.schema)
     with_raw = data.select(*LINE_KEY, "line", F.size("_fields").alias("_field_count"),
-                           is_well_formed("line").alias("_well_formed"),
+                           is_well_formed("line").alias("_well_formed"), header_ok.alias("_header_ok"),
                            *[v.alias(k) for k, v in raw.items()])
     return with_raw.select("*", *[convert(F.col(raw_name(c)), types[c]).alias(c) for c in fmt.columns])
 
@@ -84,7 +102,7 @@ def strict_lines(lines: DataFrame, fmt: ExtractFormat, integers: tuple[str, ...]
     a bad line is read, and nothing is returned or written.
     """
     typed = typed_lines(lines, fmt)
-    bad = (~F.col("_well_formed")) | (F.col("_field_count") != len(fmt.header))
+    bad = (~F.col("_well_formed")) | (~F.col("_header_ok")) | (F.col("_field_count") != len(fmt.header))
     for column in integers:
         bad = bad | F.col(column).isNull()
     for column, values in allowed.items():

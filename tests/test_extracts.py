@@ -12,16 +12,21 @@ from crewscore.loading.extracts import CALL_FORMAT, STAFF_FORMAT, strict_lines,
 from crewscore.sources import csv_export, tables
 
 
-def _as_lines(df):
-    return df.select(F.lit("f.csv").alias("file_name"), F.lit(dt.datetime(2025, 1, 1)).alias("arrived_at"),
+def _as_lines(df, fmt):
+    """Exported data lines as one landed delivery, headed by the format's header line."""
+    arrived = dt.datetime(2025, 1, 1)
+    header = df.sparkSession.createDataFrame([("f.csv", arrived, 1, ",".join(fmt.header))],
+                                             schemas.EXTRACT_LINES)
+    data = df.select(F.lit("f.csv").alias("file_name"), F.lit(arrived).alias("arrived_at"),
                      F.lit(2).alias("line_no"), "line")
+    return header.unionByName(data)
 
 
 def test_call_export_reads_back_as_the_table(spark, sf001, scratch):
     calls = tables.calls(spark, sf001)
     lines = csv_export.export_calls(calls, os.path.join(scratch, "calls"))
     assert lines.count() == calls.count()
-    back = typed_lines(_as_lines(lines), CALL_FORMAT).select(*CALL_FORMAT.columns)
+    back = typed_lines(_as_lines(lines, CALL_FORMAT), CALL_FORMAT).select(*CALL_FORMAT.columns)
     assert back.exceptAll(calls).count() == 0 and calls.exceptAll(back).count() == 0
     headers = spark.read.text(os.path.join(scratch, "calls")).filter(
         F.col("value") == ",".join(schemas.CALL_HEADER)).count()
@@ -32,7 +37,7 @@ def test_call_export_reads_back_as_the_table(spark, sf001, scratch):
 def test_staff_export_reads_back_as_the_table(spark, sf001, scratch):
     staff = tables.staff(spark, sf001)
     lines = csv_export.export_staff(staff, os.path.join(scratch, "staff"))
-    back = typed_lines(_as_lines(lines), STAFF_FORMAT).select(*STAFF_FORMAT.columns)
+    back = typed_lines(_as_lines(lines, STAFF_FORMAT), STAFF_FORMAT).select(*STAFF_FORMAT.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, staff.collect()))
 
 

@@ -170,3 +170,30 @@ def test_views_register_and_drop(spark, sf0001):
     assert spark.sql("SELECT count(*) AS n FROM paramedics").collect()[0].n > 0
     tables.drop_views(spark, ("paramedics",))
     assert not spark.catalog.tableExists("paramedics")
+
+
+def test_fields_bind_by_the_delivery_header(spark, tmp_path_factory):
+    # Made-up deliveries: one lists the columns in another order, one lacks a column.
+    shuffled = list(reversed(schemas.CALL_HEADER))
+    values = {"call_id": "201", "patient": '"Lee, Ann"', "date_of_birth": "2010-05-05",
+              "date_of_call": "2024-06-01T10:00:00", "problem_code": "2.0", "ctas": "1",
+              "station": "4", "hospital_type": "Local", "attending_paramedic_id": "19001",
+              "paramedic_2_id": "", "paramedic_3_id": ""}
+    arrived = dt.datetime(2024, 7, 2, 2, 0)
+    short_header = [c for c in schemas.CALL_HEADER if c != "station"]
+    rows = [
+        ("call_list_c002_20240702.csv", arrived, 1, ",".join(shuffled)),
+        ("call_list_c002_20240702.csv", arrived, 2, ",".join(values[c] for c in shuffled)),
+        ("call_list_c003_20240702.csv", arrived, 1, ",".join(short_header)),
+        ("call_list_c003_20240702.csv", arrived, 2, ",".join(values[c] for c in short_header)),
+    ]
+    lines = spark.createDataFrame(rows, schemas.EXTRACT_LINES)
+    warehouse = seeded(spark, str(tmp_path_factory.mktemp("wh4")), golden.staff(spark), golden.calls(spark))
+    result = loader.load_calls(warehouse, lines)
+    accepted = result.table("calls").collect()
+    assert len(accepted) == 1
+    call = accepted[0]
+    assert (call.call_id, call.patient, call.station, call.ctas) == (201, "Lee, Ann", 4, 1)
+    assert call.date_of_birth == dt.date(2010, 5, 5)
+    quarantined = {r.file_name: r.errors for r in result.table("calls_quarantine").collect()}
+    assert quarantined == {"call_list_c003_20240702.csv": ["malformed"]}
