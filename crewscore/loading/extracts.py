@@ -50,10 +50,25 @@ def raw_name(column: str) -> str:
     return f"_raw_{column}"
 
 
-def delivery_headers(lines: DataFrame) -> DataFrame:
-    """Each delivery's header fields, from its line 1."""
+def _position(column: str) -> str:
+    return f"_pos_{column}"
+
+
+def delivery_bindings(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
+    """Per delivery, from its header line: each column's field position and ``_header_ok``.
+
+    ``_header_ok`` holds when the header lists exactly the format's columns, once
+    each.  Computed once per delivery, not per line.
+    """
+    header = csv_fields("line")
+    names = F.array(*[F.lit(c) for c in fmt.header])
+    ok = ((F.size(header) == len(fmt.header))
+          & (F.size(F.array_distinct(header)) == len(fmt.header))
+          & (F.size(F.array_intersect(header, names)) == len(fmt.header)))
     return (lines.filter(F.col("line_no") == 1)
-            .select(*DELIVERY, csv_fields("line").alias("_header")))
+            .select(*DELIVERY, ok.alias("_header_ok"),
+                    *[F.array_position(header, F.lit(c)).cast("int").alias(_position(c))
+                      for c in fmt.columns]))
 
 
 def typed_lines(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
@@ -64,25 +79,23 @@ def typed_lines(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
     Adds ``_field_count``, ``_well_formed`` and ``_header_ok`` (the header holds
     exactly the format's columns, once each).  A missing trailing field is null
     and extra fields are ignored here; the checks decide what that means.  The
-    headers, one per delivery, meet the lines in an equi-join that adaptive
-    execution broadcasts while they are few; the rest is a projection.
+    bindings, one small row per delivery, meet the lines in an equi-join that
+    adaptive execution broadcasts while they are few; the rest is a projection.
     """
     data = (lines.filter(F.col("line_no") > 1).select(*LINE_KEY, "line")
-            .join(delivery_headers(lines), list(DELIVERY), "left")
-            .select(*LINE_KEY, "line", csv_fields("line").alias("_fields"), "_header"))
-    names = F.array(*[F.lit(c) for c in fmt.header])
-    header_ok = F.coalesce(
-        (F.size("_header") == len(fmt.header))
-        & (F.size(F.array_distinct("_header")) == len(fmt.header))
-        & (F.size(F.array_intersect("_header", names)) == len(fmt.header)), F.lit(False))
+            .join(delivery_bindings(lines, fmt), list(DELIVERY), "left"))
+    fields = csv_fields("line")
     raw = {}
     for c in fmt.columns:
-        position = F.coalesce(F.array_position("_header", F.lit(c)), F.lit(0)).cast("int")
-        raw[raw_name(c)] = F.when(position > 0, F.try_element_at("_fields", position))
+        position = F.coalesce(F.col(_position(c)), F.lit(0))
+        raw[raw_name(c)] = F.when(position > 0, F.try_element_at(F.col("_fields"), position))
     types = schemas.field_types(fmt.schema)
-    with_raw = data.select(*LINE_KEY, "line", F.size("_fields").alias("_field_count"),
-                           is_well_formed("line").alias("_well_formed"), header_ok.alias("_header_ok"),
-                           *[v.alias(k) for k, v in raw.items()])
+    with_fields = data.select(*LINE_KEY, "line", fields.alias("_fields"),
+                              F.coalesce(F.col("_header_ok"), F.lit(False)).alias("_header_ok"),
+                              *[_position(c) for c in fmt.columns])
+    with_raw = with_fields.select(*LINE_KEY, "line", F.size("_fields").alias("_field_count"),
+                                  is_well_formed("line").alias("_well_formed"), "_header_ok",
+                                  *[v.alias(k) for k, v in raw.items()])
     return with_raw.select("*", *[convert(F.col(raw_name(c)), types[c]).alias(c) for c in fmt.columns])
 
 
