@@ -275,3 +275,8 @@ def synthetic_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls, staff = _inputs(spark, tables_dir)
     return integrity.check_constraints(staff, calls)
+
+
+def exposure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People exposed in a category in each of the last three or more months."""
+    return trends.exposure_streaks(_counts(spark, tables_dir), min_months=3)

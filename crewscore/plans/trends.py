@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewscore.functions.dates import as_date, month_start
@@ -44,3 +44,24 @@ def last_exposure(exposures: DataFrame, as_of: str | dt.date | Column) -> DataFr
                  F.count_distinct("call_id").alias("total_exposures"))
             .withColumn("days_since_last",
                         F.datediff(as_date(as_of), F.col("last_exposure_date")).cast("long")))
+
+
+def exposure_streaks(counts: DataFrame, min_months: int = 3) -> DataFrame:
+    """People with exposures in a category in each of the last ``min_months`` or more months.
+
+    ``counts`` holds monthly counts per (last_name, first_name, category,
+    call_month), such as the monthly score.  The streak is the run of
+    consecutive calendar months with an exposure that ends at the latest month
+    with any exposure in the service.  Each window partition is one person and
+    category and holds at most one row per month of history, however many
+    calls the person attended.
+    """
+    month_index = F.year("call_month") * 12 + F.month("call_month")
+    latest = counts.agg(F.max(month_index)).scalar()
+    person = Window.partitionBy("last_name", "first_name", "category").orderBy(F.desc("_m"))
+    ranked = (counts.select("last_name", "first_name", "category", month_index.alias("_m"))
+              .withColumn("_gap", latest - F.col("_m") - (F.row_number().over(person) - 1)))
+    return (ranked.filter(F.col("_gap") == 0)
+            .groupBy("category", "last_name", "first_name")
+            .agg(F.count(F.lit(1)).alias("streak_months"))
+            .filter(F.col("streak_months") >= min_months))
