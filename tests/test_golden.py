@@ -118,3 +118,23 @@ def test_check_constraints_reports_every_reason(spark):
     rows = {(r.table_name, r.key_value): r.errors for r in check_constraints(staff, calls).collect()}
     assert rows == {("paramedics", 1): ["missing:last_name", "too_long:first_name"],
                     ("ambulance_calls", 9): ["missing:ctas", "missing:date_of_call", "too_long:patient"]}
+
+
+def test_exposure_streaks_hand_worked(spark):
+    import datetime as dt
+    from crewscore.plans.trends import exposure_streaks
+    months = {"A": [4, 5, 6], "B": [3, 5, 6], "C": [6], "D": [5]}
+    rows = [(name, "X", "Ped VSA", dt.date(2024, m, 1), 1) for name, ms in months.items() for m in ms]
+    counts = spark.createDataFrame(rows, "last_name string, first_name string, category string, "
+                                         "call_month date, monthly_exposure_count long")
+    got = {r.last_name: r.streak_months for r in exposure_streaks(counts, 1).collect()}
+    assert got == {"A": 3, "B": 2, "C": 1}
+    assert {r.last_name for r in exposure_streaks(counts, 3).collect()} == {"A"}
+
+
+def test_last_exposure_hand_worked(inputs):
+    from crewscore.plans.trends import last_exposure
+    calls, staff = inputs
+    rows = last_exposure(exposures.all_exposures(calls, staff, golden.AS_OF), golden.AS_OF).collect()
+    ann = [r for r in rows if r.medic_id == 19001 and r.category == "Traumatic VSA"][0]
+    assert (str(ann.last_exposure_date), ann.total_exposures, ann.days_since_last) == ("2024-06-15", 3, 15)
