@@ -72,7 +72,8 @@ def medical_rules() -> list[Rule]:
 def corrected_rules() -> list[Rule]:
     """Injury arrests as traumatic and an inclusive 18-60 adult band.
 
-    Pair it with the age at the call (``age_on="call"``) for the fully corrected set.
+    Pair it with the age at the call (``as_of=None`` in the exposure plans) for the fully
+    corrected set.
     """
     return [
         Rule(PED_VSA, _child() & _vsa()),
