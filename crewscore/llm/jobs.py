@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from crewscore.llm import fingerprints
 from crewscore.llm.line_dedup import drop_repeated_lines
+from crewscore.llm.token_count import token_counter
+
+#: Longest document, in tokens, that fits a training window.
+WINDOW_TOKENS = 1024
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,3 +22,34 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its lines, how many repeat across documents and go, and the rest's digest."""
     kept = drop_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its fingerprint, that of an edited copy, and how alike neighbours are.
+
+    The edited copy has its last third overwritten by the beginning of the next document.
+    """
+    texts = read(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = fingerprints.with_fingerprint(
+        texts.withColumn("n_chars", F.char_length("text").cast("long")), "text", "fingerprint")
+    paired = fingerprints.with_edited_tail(fingerprints.with_next(own, ["text", "fingerprint"]))
+    both = fingerprints.with_fingerprint(paired, "edited", "edited_fingerprint")
+    return both.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint",
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next.fingerprint").alias("near_next"),
+        fingerprints.changed_paragraphs("fingerprint", "edited_fingerprint").alias("changed_paragraphs"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes, tokens, and whether it is longer than a training window.
+
+    The vocabulary is byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    count = token_counter(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return (read(spark, tables_dir, "documents")
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                    count("text").alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS))
