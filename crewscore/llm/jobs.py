@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crewscore.llm import fingerprints
+from crewscore.llm import fingerprints, mixing
 from crewscore.llm.line_dedup import drop_repeated_lines
 from crewscore.llm.token_count import token_counter
 
@@ -53,3 +53,10 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                     count("text").alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its block and the block's slot when sources are mixed by tempered weights."""
+    documents = read(spark, tables_dir, "documents")
+    mixed = mixing.mix(documents, mixing.tempered_parts(documents))
+    return mixed.select("doc_id", "source", "block", "slot", "release", "deadline")
