@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from crewscore.llm.shared import free_name
 
 #: Text handled together when neighbours are paired; such a block may spill to disk.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 1_000_000
 #: Most blocks; beyond it they grow.
 MAX_BLOCKS = 1 << 16
 
