@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crewscore.llm import fingerprints, mixing
+from crewscore.llm.leaks import with_leaks
 from crewscore.llm.line_dedup import drop_repeated_lines
+from crewscore.llm.repeats import remove_repeats
 from crewscore.llm.token_count import token_counter
 
 #: Longest document, in tokens, that fits a training window.
@@ -60,3 +62,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents")
     mixed = mixing.mix(documents, mixing.tempered_parts(documents))
     return mixed.select("doc_id", "source", "block", "slot", "release", "deadline")
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes covered by 200-byte strings that occur again anywhere, and the rest's digest."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents, keep_first=False).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains, with score and overlaps."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return (with_leaks(documents, read(spark, tables_dir, "benchmark"))
+            .select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*"))
