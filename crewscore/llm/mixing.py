@@ -22,7 +22,7 @@ BLOCK_CHARS = 50_000
 #: Parts among which target weights are dealt; sources get at least one part each.
 PARTS = 1000
 #: Documents whose sizes are added up in one window group.
-BUCKET_DOCUMENTS = 20_000
+BUCKET_DOCUMENTS = 1000
 
 
 def tempered_parts(documents: DataFrame, power: float = 0.5, source_column: str = "source",
@@ -33,10 +33,9 @@ def tempered_parts(documents: DataFrame, power: float = 0.5, source_column: str
     """
     sizes = (documents.groupBy(F.col(source_column).alias("source"))
              .agg(F.pow(F.sum(_chars(text_column)) + 1, power).alias("weight")))
-    total = sizes.agg(F.sum("weight").alias("total_weight"))
-    return sizes.crossJoin(F.broadcast(total)).select(
-        "source", F.greatest(F.lit(1), F.round(PARTS * F.col("weight") / F.col("total_weight")))
-        .cast("int").alias("parts"))
+    total = sizes.agg(F.sum("weight")).first()[0] or 1.0
+    return sizes.select("source", F.greatest(F.lit(1), F.round(PARTS * F.col("weight") / total))
+                        .cast("int").alias("parts"))
 
 
 def _chars(text_column: str) -> Column:
