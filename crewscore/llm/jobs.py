@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crewscore.llm import fingerprints, mixing
+from crewscore.llm import fingerprints, mixing, quality
+from crewscore.llm.html_text import extract_text
 from crewscore.llm.leaks import with_leaks
 from crewscore.llm.line_dedup import drop_repeated_lines
 from crewscore.llm.repeats import remove_repeats
@@ -76,3 +77,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     return (with_leaks(documents, read(spark, tables_dir, "benchmark"))
             .select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its chances of being junk and of being toxic, and whether it is kept."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    score = quality.fit(documents, read(spark, tables_dir, "labels"))
+    return (documents.select("doc_id", score("text").alias("chance"))
+            .select("doc_id", "chance.*", (F.greatest("chance.junk", "chance.toxic") < 0.5).alias("kept")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page: its main text and that text's length."""
+    return (extract_text(read(spark, tables_dir, "pages"))
+            .select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")))

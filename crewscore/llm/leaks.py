@@ -10,11 +10,12 @@ of any passage that holds enough of its word sequences, so no such passage is mi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, functions as F
 
 from crewscore.llm.shared import free_name
 from crewscore.llm.textbytes import shingle_hashes, text_slices, word_hashes
@@ -42,7 +43,8 @@ class ItemIndex:
         self.ids = [items[number][0] for number in order]
         words = [hashes[first[number]:first[number + 1]] for number in order]
         lengths = np.array([len(own) for own in words])
-        self.stride = int(lengths.max())
+        blocks = np.arange(0, len(words), BLOCK_ITEMS)
+        self.strides = np.maximum.reduceat(lengths, blocks)
         self.terms, term = np.unique(np.concatenate(words), return_inverse=True)
         owner = np.repeat(np.arange(len(words)), lengths)
         pairs, counts = np.unique(term * len(words) + owner, return_counts=True)
@@ -51,11 +53,12 @@ class ItemIndex:
         idf = np.log1p((len(words) - holders + 0.5) / (holders + 0.5))
         self.impacts = idf[term] * counts * (K1 + 1) / (
             counts + K1 * (1 - B + B * lengths[self.items] / lengths.mean()))
-        self.postings = np.searchsorted(term, np.arange(len(self.terms) + 1))
-        self.block_of = np.arange(len(words)) // BLOCK_ITEMS
-        self.block_max = np.zeros((len(self.terms), self.block_of[-1] + 1), np.float32)
-        np.maximum.at(self.block_max, (term, self.block_of[self.items]), self.impacts)
-        self.term_max = self.block_max.max(1)
+        self.block_max = np.zeros((len(blocks), len(self.terms)))
+        np.maximum.at(self.block_max, (self.items // BLOCK_ITEMS, term), self.impacts)
+        # Where each word's postings for the items of a block begin and end.
+        borders = np.arange(len(self.terms)) * len(words) + np.append(blocks, len(words))[:, None]
+        edges = np.searchsorted(pairs, borders)
+        self.postings = np.stack([edges[:-1], edges[1:]], axis=-1)
         self.questions, self.answers, self.thresholds = [], [], np.zeros(len(words))
         for number, own in enumerate(words):
             runs, _ = shingle_hashes(own, np.array([0, len(own)]), SHINGLE_WORDS)
@@ -65,36 +68,45 @@ class ItemIndex:
             missing = int((1 - min_overlap) * len(runs))
             impacts = np.sort(self.impacts[self.items == number])
             self.thresholds[number] = impacts[:len(impacts) - missing].sum() * 0.999
-        self.block_thresholds = np.minimum.reduceat(
-            self.thresholds, np.arange(0, len(words), BLOCK_ITEMS))
+        self.block_thresholds = np.minimum.reduceat(self.thresholds, blocks)
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, dict]]:
-        """(document number, leak) for every passage and item that pass the overlap check."""
+        """(document number, leak) for every passage and item that pass the overlap check.
+
+        A passage is two strides long and starts one stride after the last, so an item no longer
+        than the stride lies wholly in one of them.
+        """
         term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        known = np.flatnonzero(self.terms[term] == hashes)
-        lengths = np.diff(first)
-        strides = lengths // self.stride + 1
-        base = np.cumsum(strides) - strides
-        document = np.searchsorted(first, known, side="right") - 1
-        stride = base[document] + (known - first[document]) // self.stride
-        bound = np.bincount(stride, self.term_max[term[known]], strides.sum() + 1)
-        owner = np.repeat(np.arange(len(lengths)), strides)
-        reach = bound[:-1].copy()
-        reach[:-1] += np.where(owner[1:] == owner[:-1], bound[1:-1], 0)
-        for passage in np.flatnonzero(reach >= self.thresholds.min()):
-            number = owner[passage]
-            begin = first[number] + (passage - base[number]) * self.stride
-            end = min(begin + 2 * self.stride, first[number + 1])
-            for leak in self._score(hashes[begin:end], term[begin:end]):
-                yield number, leak
-
-    def _score(self, hashes: np.ndarray, term: np.ndarray) -> Iterator[dict]:
-        terms = np.unique(term[self.terms[term] == hashes])
-        live = self.block_max[terms].sum(0) >= self.block_thresholds
-        if not live.any():
-            return
-        spots = np.concatenate([np.arange(self.postings[t], self.postings[t + 1]) for t in terms])
-        spots = spots[live[self.block_of[self.items[spots]]]]
+        spots = np.flatnonzero(self.terms[term] == hashes)
+        document = np.searchsorted(first, spots, side="right") - 1
+        term, place = term[spots], spots - first[document]
+        for block, stride in enumerate(self.strides):
+            impact = self.block_max[block, term]
+            known = np.flatnonzero(impact)
+            strides = np.diff(first) // stride + 1
+            base = np.cumsum(strides) - strides
+            bound = np.bincount(base[document[known]] + place[known] // stride, impact[known],
+                                strides.sum() + 1)
+            owner = np.repeat(np.arange(len(strides)), strides)
+            bound[:-2] += np.where(owner[1:] == owner[:-1], bound[1:-1], 0)
+            passages = np.flatnonzero(bound[:-1] >= self.block_thresholds[block])
+            number = owner[passages]
+            begin = first[number] + (passages - base[number]) * stride
+            end = np.minimum(begin + 2 * stride, first[number + 1])
+            # The sum so far counts repeated words each time; now every word counts once.
+            low, high = np.searchsorted(spots[known], (begin, end))
+            which = np.repeat(np.arange(len(passages)), high - low)
+            inside = np.arange(len(which)) + np.repeat(low - (np.cumsum(high - low) - (high - low)), high - low)
+            pairs = np.unique(which * len(self.terms) + term[known[inside]])
+            which, words = pairs // len(self.terms), pairs % len(self.terms)
+            bound = np.bincount(which, self.block_max[block, words], len(passages))
+            for passage in np.flatnonzero(bound >= self.block_thresholds[block]):
+                terms = words[slice(*np.searchsorted(which, (passage, passage + 1)))]
+                for leak in self._score(block, terms, hashes[begin[passage]:end[passage]]):
+                    yield number[passage], leak
+
+    def _score(self, block: int, terms: np.ndarray, hashes: np.ndarray) -> Iterator[dict]:
+        spots = np.concatenate([np.arange(*self.postings[block, term]) for term in terms])
         scores = np.bincount(self.items[spots], self.impacts[spots], len(self.ids))
         found = np.flatnonzero((scores >= self.thresholds) & (scores > 0))
         if not len(found):
@@ -126,6 +138,21 @@ def _indexes(benchmark: DataFrame, id_column: str, text_column: str, min_overlap
         yield ItemIndex(held, min_overlap)
 
 
+def _searcher(index: Broadcast) -> Callable[[str], Column]:
+
+    @F.arrow_udf(LEAKS)
+    def search(texts: pa.Array) -> pa.Array:
+        leaks: list[dict[int | None, dict]] = [{} for _ in range(len(texts))]
+        for begin, _, data, offsets in text_slices(texts):
+            for document, leak in index.value.search(*word_hashes(data, offsets)):
+                best = leaks[begin + document].setdefault(leak["item_id"], leak)
+                if leak["overlap"] > best["overlap"]:
+                    leaks[begin + document][leak["item_id"]] = leak
+        return pa.array([list(own.values()) for own in leaks], _LEAKS)
+
+    return search
+
+
 def with_leaks(documents: DataFrame, benchmark: DataFrame, min_overlap: float = 0.8,
                text_column: str = "text", item_column: str = "item_id",
                item_text_column: str = "text", name: str = "leaks") -> DataFrame:
@@ -136,22 +163,10 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, min_overlap: float =
     (the answer).  Items of fewer than five words are found only as whole documents; empty items
     and documents match nothing.  Repeated items are reported each.
     """
-    spark = documents.sparkSession
     found: list[str] = []
     frame = documents
     for number, index in enumerate(_indexes(benchmark, item_column, item_text_column, min_overlap)):
-        sent = spark.sparkContext.broadcast(index)
-
-        @F.arrow_udf(LEAKS)
-        def search(texts: pa.Array, sent=sent) -> pa.Array:
-            leaks: list[dict[int | None, dict]] = [{} for _ in range(len(texts))]
-            for begin, _, data, offsets in text_slices(texts):
-                for document, leak in sent.value.search(*word_hashes(data, offsets)):
-                    best = leaks[begin + document].setdefault(leak["item_id"], leak)
-                    if leak["overlap"] > best["overlap"]:
-                        leaks[begin + document][leak["item_id"]] = leak
-            return pa.array([list(own.values()) for own in leaks], _LEAKS)
-
+        search = _searcher(documents.sparkSession.sparkContext.broadcast(index))
         found.append(free_name(documents, f"{name}_{number}"))
         frame = frame.withColumn(found[-1], search(text_column))
     every = F.concat(*found) if found else F.array().cast(LEAKS)

@@ -92,9 +92,12 @@ def suffix_classes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
         known += shift
 
 
-def _repeated_windows(group: dict[str, np.ndarray], texts: list[bytes], length: int, keep_first: bool
-                      ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(id, first window, windows) of the runs of repeated windows in fetched segments."""
+def _repeated_windows(group: dict[str, np.ndarray], texts: list[bytes], length: int, keep_first: bool,
+                      apart: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(id, first window, windows) of the runs of repeated windows in fetched segments.
+
+    ``apart`` asks for windows that two documents hold.
+    """
     sizes = np.array([len(text) for text in texts])
     base = np.cumsum(sizes) - sizes
     order, classes = suffix_classes(np.frombuffer(b"".join(texts), np.uint8), length)
@@ -111,7 +114,11 @@ def _repeated_windows(group: dict[str, np.ndarray], texts: list[bytes], length:
         earliest = np.minimum.reduceat(place[order], opens)
         found = place[order] > np.repeat(earliest, members)
     else:
-        found = np.repeat(members > 1, members) | (group["n"][owner[order]] > 1)
+        ids = group["id"][owner[order]]
+        again = members > 1
+        if apart and len(order):
+            again = np.minimum.reduceat(ids, opens) < np.maximum.reduceat(ids, opens)
+        found = np.repeat(again, members) | (group["n"][owner[order]] > 1)
     hit = np.zeros(len(owner) + 1, bool)
     hit[order[found]] = True
     begins = hit[:-1].copy()
@@ -122,7 +129,8 @@ def _repeated_windows(group: dict[str, np.ndarray], texts: list[bytes], length:
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = True,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text",
+                   group_column: str | None = None) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also occurs earlier.
 
     Earlier means in a smaller ID, or before it in the same document; with ``keep_first`` off,
@@ -130,19 +138,25 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = T
     cross documents.  Returns all columns but the text, and ``kept`` (the remaining bytes, which
     may cut a character in two), ``n_bytes``, ``n_removed`` and ``n_spans``.  A missing text is
     empty.  Rows that share an ID are taken for one document: what goes in one goes in all.
+
+    With a ``group_column``, only strings that another document of the same group holds count.
     """
     if length < GRAM_BYTES:
         raise ValueError(f"length must be at least {GRAM_BYTES}")
     key = free_name(documents, "repeat_id")
     null_id = F.lit(-(1 << 63))
     texts = documents.select(F.coalesce(F.col(id_column).cast("long"), null_id).alias("id"),
-                             F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+                             F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+                             (F.lit(0) if group_column is None else F.xxhash64(group_column))
+                             .cast("long").alias("salt"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
+            salts = batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)
             for first, _, data, offsets in text_slices(batch.column(1)):
                 row, start, windows, gram, content, loops = segments(data, offsets, length)
+                gram, content = gram + salts[first + row], content + salts[first + row]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)),
                      pa.array(ids[first + row]), pa.array(start.astype(np.int32)),
@@ -150,8 +164,11 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = T
                     ["gram", "content", "id", "start", "windows", "loops"])
 
     found = texts.mapInArrow(cut, _SEGMENT)
+    copies_found = F.count("*")
+    if group_column is not None:
+        copies_found = F.when(F.min("id") == F.max("id"), 1).otherwise(copies_found)
     contents = found.groupBy("gram", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "start", "windows")).alias("first"),
+        copies_found.alias("n"), F.min(F.struct("id", "start", "windows")).alias("first"),
         F.max("loops").alias("loops"))
     shared = contents.groupBy("gram").agg(F.sum("n").alias("uses"), F.count("*").alias("kinds"))
     shared = shared.filter("uses > 1").drop("uses")
@@ -183,7 +200,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = T
         def flush(table: pa.Table) -> pa.RecordBatch:
             numbers = {name: table.column(name).to_numpy() for name in ("id", "n", "start", "windows")}
             ids, start, windows = _repeated_windows(numbers, table.column("piece").to_pylist(),
-                                                    length, keep_first)
+                                                    length, keep_first, group_column is not None)
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
                 ["id", "start", "windows"])
@@ -204,7 +221,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = T
             for part in _by_size(pa.Table.from_batches(held)):
                 yield flush(part)
 
-    pieces = texts.join(wanted, "id").mapInArrow(
+    pieces = texts.drop("salt").join(wanted, "id").mapInArrow(
         fetch, "gram long, n long, start int, windows int, id long, piece binary")
     edges = (pieces.repartition("gram").sortWithinPartitions("gram")
              .mapInArrow(sort, "id long, start int, windows int"))
@@ -255,7 +272,7 @@ def _without(documents: DataFrame, texts: DataFrame, spans: DataFrame, key: str,
                 [batch.column("id"), pa.array(kept, pa.binary()), *columns],
                 ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    left = texts.join(spans, "id", "left").mapInArrow(
+    left = texts.drop("salt").join(spans, "id", "left").mapInArrow(
         strip, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
     others = [name for name in documents.columns
               if name not in (id_column, text_column, "kept", "n_bytes", "n_removed", "n_spans")]
