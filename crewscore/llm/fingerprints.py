@@ -59,7 +59,7 @@ def likeness(left: str, right: str) -> Column:
     The share of distinct pieces in common, or of pieces equal at the same place, whichever is
     larger: the first holds when text moved, the second when a text repeats itself.
     """
-    ours, theirs = _below_root(left, "[.,;]"), _below_root(right, "[.,;]")
+    ours, theirs = (F.array_remove(_below_root(name, "[.,;]"), "") for name in (left, right))
     in_place = F.size(F.filter(F.zip_with(ours, theirs, lambda a, b: a == b), lambda same: same))
     return F.when(F.col(left) == F.col(right), 1.0).otherwise(F.greatest(
         F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs)),

@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crewscore.llm import fingerprints, mixing, quality
+from crewscore.llm.context_mixing import score_texts
 from crewscore.llm.html_text import extract_text
 from crewscore.llm.leaks import with_leaks
 from crewscore.llm.line_dedup import drop_repeated_lines
+from crewscore.llm.near_duplicates import near_duplicates
 from crewscore.llm.repeats import remove_repeats
 from crewscore.llm.token_count import token_counter
 
@@ -91,3 +93,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per web page: its main text and that text's length."""
     return (extract_text(read(spark, tables_dir, "pages"))
             .select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its distinct four-word sequences and the group of documents 85 % alike."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates(documents, shingle_words=4, min_percent=85)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log probability under a language model and under plain word counts.
+
+    About a seventh of the documents, by their IDs' checksums, is held out of the training.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(read(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))

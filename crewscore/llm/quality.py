@@ -14,16 +14,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crewscore.llm.shared import checkpointed
 from crewscore.llm.textbytes import IS_SPACE, LOWER, mix, text_slices, word_hashes
 
 #: Labelled documents that a classifier is fitted on, at most.
-SAMPLE_DOCUMENTS = 30_000
+SAMPLE_DOCUMENTS = 20_000
 FEATURE_BITS = 20
 #: Features kept for each question, those that separate the classes best.
-KEPT_FEATURES = 3000
+KEPT_FEATURES = 1000
 
 #: Insults, for the labellers of toxic text.
 MILD_INSULTS = ("clown", "disgusting", "loser", "pathetic", "trash", "worthless")
@@ -113,7 +114,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _fit(rows: np.ndarray, columns: np.ndarray, answers: np.ndarray, n_columns: int,
-         rounds: int = 400) -> tuple[np.ndarray, float]:
+         rounds: int = 300) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression over 0/1 features, both classes counting alike."""
     weights, bias = np.zeros(n_columns), 0.0
     share = np.clip(answers.mean(), 1e-3, 1 - 1e-3)
@@ -187,8 +188,9 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
         yield pa.RecordBatch.from_arrays([pa.array(held), *map(pa.array, totals[:, held])],
                                          ["feature", "n", *QUESTIONS])
 
-    sums = (sample.mapInArrow(count_features, "feature long, n long, junk long, toxic long")
-            .groupBy("feature").agg(*[F.sum(name).alias(name) for name in ("n", *QUESTIONS)]))
+    sums = checkpointed(
+        sample.mapInArrow(count_features, "feature long, n long, junk long, toxic long")
+        .groupBy("feature").agg(*[F.sum(name).alias(name) for name in ("n", *QUESTIONS)]).filter("n > 2"))
     size = sample.count()
     size_of = {question: sum(row["count"] for row in counted if row["question"] == question
                              and beliefs[question][tuple(row["votes"])] > 0.5) for question in QUESTIONS}
@@ -212,13 +214,13 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
                     "question": [question] * len(lists), "answer": pa.array(answered[question]),
                     "features": pa.array(lists, pa.list_(pa.int32()))})
 
-    picked = sample.mapInArrow(pick, "question string, answer boolean, features array<int>").collect()
+    picked = sample.mapInArrow(pick, "question string, answer boolean, features array<int>")
     scorers = {}
     for question, kept in models.items():
-        rows = [row for row in picked if row["question"] == question]
-        owner = np.repeat(np.arange(len(rows)), [len(row["features"]) for row in rows])
-        columns = np.array([column for row in rows for column in row["features"]], np.int64)
-        scorers[question] = (kept, *_fit(owner, columns, np.array([row["answer"] for row in rows], float),
+        rows = picked.filter(F.col("question") == question).select("answer", "features").toArrow().combine_chunks()
+        lists = rows.column("features").combine_chunks()
+        owner = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(lists).to_numpy())
+        scorers[question] = (kept, *_fit(owner, lists.flatten().to_numpy(), rows.column("answer").to_numpy() * 1.0,
                                          len(kept)))
 
     @F.arrow_udf("struct<junk: double, toxic: double>")

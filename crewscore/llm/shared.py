@@ -27,12 +27,12 @@ def free_name(frame: DataFrame, wanted: str) -> str:
 
 
 def stream_by(tables: DataFrame, rows: DataFrame, keys: list[str], function: ArrowMap,
-              schema: str) -> DataFrame:
+              schema: str, order: tuple[str, ...] = ()) -> DataFrame:
     """Stream each key's ``rows`` past the function right after the ``tables`` of that key.
 
     Unlike a grouped map, a task never holds a key's rows together, however many there are.
     """
     both = (tables.withColumn("is_row", F.lit(False))
             .unionByName(rows.withColumn("is_row", F.lit(True)), allowMissingColumns=True))
-    return (both.repartition(*keys).sortWithinPartitions(*keys, "is_row")
+    return (both.repartition(*keys).sortWithinPartitions(*keys, "is_row", *order)
             .mapInArrow(function, schema))
