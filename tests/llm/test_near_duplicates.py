@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from crewscore.llm import near_duplicates
 from crewscore.llm.components import connected_components
@@ -48,6 +47,6 @@ def test_empty_table_and_missing_ids(spark):
 
 
 def test_long_chain_of_links(spark):
-    links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    out = connected_components(links.union(spark.createDataFrame([(900, 901)], "a long, b long"))).collect()
+    links = [(number + 1, number) for number in range(299)] + [(900, 901)]
+    out = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.id: r.component for r in out} == {number: 0 for number in range(300)} | {900: 900, 901: 900}
