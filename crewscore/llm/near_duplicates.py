@@ -4,7 +4,9 @@ Every document is a set of shingle hashes in one global order, common ones last.
 only be similar enough if they share a shingle among the first few, so documents meet under
 those.  In each such group all members are first compared with the smallest ID; afterwards only
 members that are not yet in the same component are compared with each other, which loses no
-link between components and never pairs up a large group of copies.
+link between components and never pairs up a large group of copies.  Before any sets are
+fetched, small parity maps rule out most chance meetings: sets differ in at least as many
+shingles as their maps differ in bits.
 
 The sets to compare with a document arrive in order, which is a depth-first walk through their
 prefix tree: a set takes over the overlap counted so far for the beginning it shares with the
@@ -27,8 +29,10 @@ from crewscore.llm.textbytes import as_binary, mix, shingle_hashes, text_slices,
 COMMON_SHARE = 1e-3
 #: Most shingles ordered by their frequency; the order affects speed only.
 COMMON_SHINGLES = 1 << 17
-#: Tasks among which the comparisons with one document are dealt.
-REPLICAS = 16
+#: Comparisons with one document that a task makes; more are dealt among tasks.
+TASK_COMPARISONS = 10_000
+#: Bits of a set's parity map.
+MAP_BITS = 2048
 #: Buckets of document IDs by which scans leave out sets that no comparison needs.
 ID_BUCKETS = 1 << 20
 
@@ -45,6 +49,16 @@ def _sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray
     return shingles[new], owner[new]
 
 
+def _parity_maps(shingles: np.ndarray, owner: np.ndarray, documents: int) -> np.ndarray:
+    """A row of packed bits for each document: which hash buckets hold an odd number of shingles."""
+    places, counts = np.unique(owner * MAP_BITS + (shingles % np.uint64(MAP_BITS)).astype(np.int64),
+                               return_counts=True)
+    places = places[counts % 2 == 1]
+    maps = np.zeros(documents * MAP_BITS // 8, np.uint8)
+    np.bitwise_or.at(maps, places // 8, (1 << places % 8).astype(np.uint8))
+    return maps.reshape(documents, -1)
+
+
 class _Order:
     """The global order of shingles: common ones last, the most common at the end."""
 
@@ -119,13 +133,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(begin, end - begin), pa.array(size.astype(np.int32)),
                      pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
-                     as_binary([ordered[a:a + n] for a, n in zip(first, prefix)])],
-                    ["id", "n", "high", "low", "prefix"])
+                     as_binary([ordered[a:a + n] for a, n in zip(first, prefix)]),
+                     as_binary(list(_parity_maps(shingles, owner, end - begin)))],
+                    ["id", "n", "high", "low", "prefix", "map"])
 
-    sets = checkpointed(texts.mapInArrow(summarise, "id long, n int, high long, low long, prefix binary"))
+    sets = checkpointed(texts.mapInArrow(
+        summarise, "id long, n int, high long, low long, prefix binary, map binary"))
     # Equal sets are one from here on.
-    classes = sets.filter("n > 0").groupBy("high", "low", "n").agg(
-        F.min("id").alias("class"), F.first("prefix").alias("prefix"))
+    classes = checkpointed(sets.filter("n > 0").groupBy("high", "low", "n").agg(
+        F.min("id").alias("class"), F.min_by(F.struct("prefix", "map"), "id").alias("own"))
+        .select("high", "low", "n", "class", "own.*"))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,18 +154,30 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
                      pa.array(np.repeat(part.column("n").to_numpy(), times))], ["key", "id", "n"])
 
     keys = classes.select("class", "n", "prefix").mapInArrow(explode, "key long, id long, n int")
-    hubs = (keys.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("id", "n")).alias("hub"))
-            .filter("members > 1").select("key", F.col("hub.id").alias("hub"), F.col("hub.n").alias("hub_n")))
+    hubs = (keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
+            .filter("hub < last").drop("last"))
     groups = checkpointed(keys.join(hubs, "key"))
 
-    def alike(left: str, right: str) -> str:
-        return f"100 * least({left}, {right}) >= {min_percent} * greatest({left}, {right})"
+    maps = classes.select("class", "n", "map")
+    alike = lambda left, right: f"100 * least({left}, {right}) >= {min_percent} * greatest({left}, {right})"
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return _verified(checkpointed(pairs.distinct()), texts, order, shingle_words, min_percent)
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8)
+                           .reshape(len(batch), -1) for name in ("a_map", "b_map"))
+            sizes = batch.column("a_n").to_numpy().astype(np.int64) + batch.column("b_n").to_numpy()
+            apart = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= sizes - 2 * _least_overlap(sizes, min_percent)))
 
-    linked = checkpointed(links(groups.filter("id != hub").filter(alike("n", "hub_n"))
-                                .select(F.col("hub").alias("a"), F.col("id").alias("b"))))
+    def links(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sets are similar enough."""
+        side = lambda name: maps.select(F.col("class").alias(name), F.col("n").alias(f"{name}_n"),
+                                        F.col("map").alias(f"{name}_map"))
+        near = pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(alike("a_n", "b_n"))
+        return checkpointed(_verified(checkpointed(near.mapInArrow(possible, "a long, b long")), texts, order,
+                                      shingle_words, min_percent))
+
+    linked = links(groups.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))
     found = connected_components(linked)
     own = groups.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     own = own.join(found.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
@@ -161,6 +190,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
     found = connected_components(linked.unionByName(links(others)))
 
     classes = classes.select("high", "low", F.col("n").alias("set_n"), "class")
+    sets = sets.drop("prefix", "map")
     same = ((sets["high"] == classes["high"]) & (sets["low"] == classes["low"]) & (sets["n"] == classes["set_n"]))
     component = F.coalesce("component", "class", sets["id"])
     shown = lambda column: F.when(column != _NULL_ID, column)
@@ -169,6 +199,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
                     shown(component).alias("component_id")))
 
 
+def _least_overlap(sizes, min_percent: int):
+    """Shingles that two sets of this size together must share."""
+    return -(-min_percent * sizes // (100 + min_percent))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, order, words: int, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -188,12 +223,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, order, words: int, min_percent
                     [batch.column("id").slice(begin, end - begin),
                      as_binary(np.split(order.value.sort(shingles, owner), edges))], ["id", "grams"])
 
-    sets = (texts.withColumn("bucket", bucket.cast("int")).mapInArrow(ordered, "id long, grams binary")
-            .join(ids, "id").dropDuplicates(["id"]))
-    replica = F.pmod(F.xxhash64("b"), F.lit(REPLICAS)).cast("int")
-    rows = pairs.join(sets.withColumnRenamed("id", "b"), "b").withColumn("replica", replica)
-    hubs = (pairs.select("a", replica.alias("replica")).distinct()
-            .join(sets.withColumnRenamed("id", "a"), "a"))
+    sets = checkpointed(texts.withColumn("bucket", bucket.cast("int")).mapInArrow(ordered, "id long, grams binary")
+                        .join(ids, "id").dropDuplicates(["id"]))
+    tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / TASK_COMPARISONS).alias("tasks"))
+    pairs = pairs.join(tasks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("replica"))
+    rows = pairs.join(sets.withColumnRenamed("id", "b"), "b")
+    hubs = pairs.select("a", "replica").distinct().join(sets.withColumnRenamed("id", "a"), "a")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub = last = np.zeros(0, np.uint64)
@@ -205,7 +240,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, order, words: int, min_percent
                 if not row["is_row"]:
                     hub, last, overlap = np.sort(grams), grams[:0], np.zeros(1, np.int64)
                     continue
-                least = -(-min_percent * (len(hub) + len(grams)) // (100 + min_percent))
+                least = _least_overlap(len(hub) + len(grams), min_percent)
                 # How far this set runs along the last one in the prefix tree.
                 shared = min(len(last), len(grams))
                 differs = np.flatnonzero(last[:shared] != grams[:shared])
