@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted run with doubled inner quotes, or text without commas or quotes.
-_FIELD = '"(?:[^"]|"")*"|[^,"]*'
-_LINE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# One field: a quoted run with doubled inner quotes, or text without commas or quotes.  The
+# repeats never give back what they matched, so long fields need no deep recursion.
+_FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
+_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _TOKEN = f",({_FIELD})"
 
 
@@ -35,17 +36,17 @@ def csv_fields(line: str | Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(_TOKEN), 1)
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, '^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
     return F.transform(raw, unquote)
 
 
 def csv_quote(value: str | Column) -> Column:
-    """The value as CSV text: quoted, with inner quotes doubled, only if it holds a comma or quote.
+    """The value as CSV text: quoted, with inner quotes doubled, if it holds a comma, quote or line break.
 
     Null becomes the empty field.
     """
     v = _c(value).cast("string")
     quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(v.contains(",") | v.contains('"'), quoted).otherwise(v), F.lit(""))
+    return F.coalesce(F.when(v.rlike('[,"\\r\\n]'), quoted).otherwise(v), F.lit(""))

@@ -32,24 +32,22 @@ def _reasons(fmt: ExtractFormat, known: dict[str, Column]) -> list[Column]:
 def with_errors(typed: DataFrame, fmt: ExtractFormat, roster_ids: DataFrame | None = None) -> DataFrame:
     """Adds ``errors``: the sorted reasons a line fails, empty for a valid line.
 
-    'malformed' alone when the field count is wrong or the delivery's header does
-    not hold exactly the format's columns; otherwise 'missing:C',
+    'malformed' alone when the field count is wrong; otherwise 'missing:C',
     'bad_value:C', 'too_long:C' and, when a roster is given, 'unknown_medic:C' for
-    a seat ID that names nobody on it.  Seats are looked up with one left join
-    per seat against the distinct roster IDs, which Spark broadcasts when the
-    roster is small.
+    a seat ID that names nobody on it.  The lines' distinct seat IDs meet the roster
+    first; the lines themselves only meet the few IDs that it lacks.
     """
     known: dict[str, Column] = {}
     out = typed
     if roster_ids is not None and fmt.seat_columns:
-        ids = roster_ids.select(F.col("moh_id").alias("_id")).distinct()
+        seats = typed.select(F.explode(F.array(*fmt.seat_columns)).alias("_id")).filter("_id IS NOT NULL")
+        unknown = seats.distinct().join(roster_ids.select(F.col("moh_id").alias("_id")), "_id", "left_anti")
         for i, c in enumerate(fmt.seat_columns):
-            flag = f"_known_{i}"
-            lookup = ids.select(F.col("_id").alias(f"_id_{i}"), F.lit(True).alias(flag))
+            flag = f"_unknown_{i}"
+            lookup = unknown.select(F.col("_id").alias(f"_id_{i}"), F.lit(True).alias(flag))
             out = out.join(lookup, out[c] == lookup[f"_id_{i}"], "left").drop(f"_id_{i}")
-            known[c] = F.coalesce(F.col(flag), F.lit(False))
-    malformed = ((~F.col("_well_formed")) | (~F.col("_header_ok"))
-                 | (F.col("_field_count") != len(fmt.header)))
+            known[c] = F.col(flag).isNull()
+    malformed = ~F.col("_well_formed") | (F.col("_field_count") != len(fmt.header))
     reasons = F.array_sort(F.array_compact(F.array(*_reasons(fmt, known))))
     out = out.withColumn("errors", F.when(malformed, F.array(F.lit(MALFORMED))).otherwise(reasons))
-    return out.drop(*[f"_known_{i}" for i in range(len(fmt.seat_columns))])
+    return out.drop(*[f"_unknown_{i}" for i in range(len(fmt.seat_columns))])

@@ -20,7 +20,6 @@ from crewscore.functions.convert import convert
 from crewscore.functions.csvtext import csv_fields, is_well_formed
 
 LINE_KEY = ("file_name", "arrived_at", "line_no")
-DELIVERY = ("file_name", "arrived_at")
 
 
 @dataclass(frozen=True)
@@ -50,53 +49,21 @@ def raw_name(column: str) -> str:
     return f"_raw_{column}"
 
 
-def _position(column: str) -> str:
-    return f"_pos_{column}"
-
-
-def delivery_bindings(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
-    """Per delivery, from its header line: each column's field position and ``_header_ok``.
-
-    ``_header_ok`` holds when the header lists exactly the format's columns, once
-    each.  Computed once per delivery, not per line.
-    """
-    header = csv_fields("line")
-    names = F.array(*[F.lit(c) for c in fmt.header])
-    ok = ((F.size(header) == len(fmt.header))
-          & (F.size(F.array_distinct(header)) == len(fmt.header))
-          & (F.size(F.array_intersect(header, names)) == len(fmt.header)))
-    return (lines.filter(F.col("line_no") == 1)
-            .select(*DELIVERY, ok.alias("_header_ok"),
-                    *[F.array_position(header, F.lit(c)).cast("int").alias(_position(c))
-                      for c in fmt.columns]))
-
-
 def typed_lines(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
     """Data lines with each field as text (``_raw_<col>``) and converted (``<col>``).
 
-    Fields are bound by name through the delivery's own header line, so a drop
-    that lists its columns in another order still lands in the right columns.
-    Adds ``_field_count``, ``_well_formed`` and ``_header_ok`` (the header holds
-    exactly the format's columns, once each).  A missing trailing field is null
-    and extra fields are ignored here; the checks decide what that means.  The
-    bindings, one small row per delivery, meet the lines in an equi-join that
-    adaptive execution broadcasts while they are few; the rest is a projection.
+    Line 1 of a delivery is its header and is ignored, whatever it says: fields are bound by
+    name through the format's fixed header.  Adds ``_field_count`` and ``_well_formed``.  A
+    missing trailing field is null and extra fields are ignored here; the checks decide what
+    that means.
     """
-    data = (lines.filter(F.col("line_no") > 1).select(*LINE_KEY, "line")
-            .join(delivery_bindings(lines, fmt), list(DELIVERY), "left"))
-    fields = csv_fields("line")
-    raw = {}
-    for c in fmt.columns:
-        position = F.coalesce(F.col(_position(c)), F.lit(0))
-        raw[raw_name(c)] = F.when(position > 0, F.try_element_at(F.col("_fields"), position))
     types = schemas.field_types(fmt.schema)
-    with_fields = data.select(*LINE_KEY, "line", fields.alias("_fields"),
-                              F.coalesce(F.col("_header_ok"), F.lit(False)).alias("_header_ok"),
-                              *[_position(c) for c in fmt.columns])
-    with_raw = with_fields.select(*LINE_KEY, "line", F.size("_fields").alias("_field_count"),
-                                  is_well_formed("line").alias("_well_formed"), "_header_ok",
-                                  *[v.alias(k) for k, v in raw.items()])
-    return with_raw.select("*", *[convert(F.col(raw_name(c)), types[c]).alias(c) for c in fmt.columns])
+    data = (lines.filter(F.col("line_no") > 1)
+            .select(*LINE_KEY, "line", csv_fields("line").alias("_fields")))
+    raw = data.select(*LINE_KEY, "line", F.size("_fields").alias("_field_count"),
+                      is_well_formed("line").alias("_well_formed"),
+                      *[F.get("_fields", F.lit(fmt.header.index(c))).alias(raw_name(c)) for c in fmt.columns])
+    return raw.select("*", *[convert(F.col(raw_name(c)), types[c]).alias(c) for c in fmt.columns])
 
 
 def cast_lines(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
@@ -107,20 +74,20 @@ def cast_lines(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
 
 def strict_lines(lines: DataFrame, fmt: ExtractFormat, integers: tuple[str, ...],
                  allowed: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Typed read that fails the whole job on any malformed line.
+    """Typed read that fails the whole job if any line is malformed.
 
     A line fails when its field count is wrong, one of ``integers`` is empty or
-    does not convert, or a column of ``allowed`` holds another value.  The check
-    is an expression on every row, so the job fails on the executors as soon as
-    a bad line is read, and nothing is returned or written.
+    does not convert, or a column of ``allowed`` holds another value.  All lines are
+    checked in one aggregate before the first row is returned, so a reader that
+    asks for a few rows gets the error too.
     """
     typed = typed_lines(lines, fmt)
-    bad = (~F.col("_well_formed")) | (~F.col("_header_ok")) | (F.col("_field_count") != len(fmt.header))
+    bad = (~F.col("_well_formed")) | (F.col("_field_count") != len(fmt.header))
     for column in integers:
         bad = bad | F.col(column).isNull()
     for column, values in allowed.items():
         bad = bad | ~F.coalesce(F.col(raw_name(column)).isin(*values), F.lit(False))
-    message = F.concat(F.lit("malformed roster line "), F.col("file_name"), F.lit(":"),
-                       F.col("line_no").cast("string"))
-    checked = typed.withColumn("_ok", F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    return checked.filter(F.col("_ok")).select(*fmt.columns)
+    place = F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
+    first = typed.filter(bad).agg(F.min(place)).scalar()
+    message = F.concat(F.lit("malformed line "), first)
+    return typed.filter(F.when(first.isNull(), True).otherwise(F.raise_error(message).isNull())).select(*fmt.columns)

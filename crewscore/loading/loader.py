@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from crewscore.loading.checks import with_errors
 from crewscore.loading.extracts import CALL_FORMAT, LINE_KEY, STAFF_FORMAT, ExtractFormat, typed_lines
 from crewscore.loading.outcomes import ACCEPTED, QUARANTINED, decide, delivery_report
+from crewscore.sources.csv_drops import csv_lines
 from crewscore.sources.warehouse import Warehouse, new_attempt
 
 QUARANTINE_TABLE = {"staff": "staff_quarantine", "calls": "calls_quarantine"}
@@ -97,9 +98,8 @@ def load_staff(warehouse: Warehouse, staff_lines: DataFrame, load_id: str | None
     """Loads roster drops: new staff IDs are appended, bad and conflicting lines quarantined."""
     warehouse.create_tables()
     load_id, attempt = load_id or _new_load_id(), new_attempt()
-    with warehouse.pinned():
-        tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
-        warehouse.commit(load_id, attempt, tables)
+    tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
+    warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
 
 
@@ -107,10 +107,9 @@ def load_calls(warehouse: Warehouse, call_lines: DataFrame, load_id: str | None
     """Loads call drops against the stored roster: new call IDs appended, the rest set aside."""
     warehouse.create_tables()
     load_id, attempt = load_id or _new_load_id(), new_attempt()
-    with warehouse.pinned():
-        roster = warehouse.read("staff").select("moh_id")
-        tables = stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
-        warehouse.commit(load_id, attempt, tables)
+    roster = warehouse.read("staff").select("moh_id")
+    tables = stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
+    warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
 
 
@@ -122,10 +121,26 @@ def load_all(warehouse: Warehouse, staff_lines: DataFrame, call_lines: DataFrame
     """
     warehouse.create_tables()
     load_id, attempt = load_id or _new_load_id(), new_attempt()
-    with warehouse.pinned():
-        tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
-        roster = (warehouse.read("staff").select("moh_id")
-                  .unionByName(warehouse.read_staged("staff", load_id, attempt).select("moh_id")))
-        tables += stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
-        warehouse.commit(load_id, attempt, tables)
+    tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
+    roster = (warehouse.read("staff").select("moh_id")
+              .unionByName(warehouse.read_staged("staff", load_id, attempt).select("moh_id")))
+    tables += stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
+    warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
+
+
+def load_csv_folder(warehouse: Warehouse, folder: str, staff_pattern: str = "staff_list*.csv",
+                    call_pattern: str = "call_list*.csv") -> DataFrame:
+    """Loads a folder of roster and call files, rosters first.
+
+    Returns the accepted calls, each with the file, arrival and number of the line it came from.
+    """
+    staff_lines = csv_lines(warehouse.spark, folder, staff_pattern)
+    call_lines = csv_lines(warehouse.spark, folder, call_pattern)
+    calls = load_all(warehouse, staff_lines, call_lines).table("calls")
+    # The accepted line is the earliest one with the accepted values.
+    typed = typed_lines(call_lines, CALL_FORMAT).filter(F.col("_field_count") == len(CALL_FORMAT.header))
+    values = F.struct(*CALL_FORMAT.columns)
+    lines = typed.groupBy("call_id", values.alias("own")).agg(F.min(F.struct("arrived_at", "file_name", "line_no")).alias("at"))
+    return (calls.withColumn("own", values).join(lines, ["call_id", "own"])
+            .select(*CALL_FORMAT.columns, "at.file_name", "at.arrived_at", "at.line_no"))

@@ -23,8 +23,9 @@ FAMILY_NAMES = ("Alder", "Brook", "Calloway", "Dunmore", "Ellery", "Fairley", "G
 # Invented staff surnames for generated rosters.
 STAFF_SURNAMES = ("Abbott", "Barlow", "Carver", "Dalton", "Easton", "Fenwick", "Gilmore", "Harlow",
                   "Ingram", "Jarvis", "Kendall", "Lowry", "Mercer", "Nash", "Oldham", "Prescott")
-# Staff ID range of generated rosters, first and last ID.
-STAFF_ID_RANGE = (19000, 35999)
+# First staff ID of generated rosters, and the IDs in their range for small ones.
+FIRST_STAFF_ID = 19000
+STAFF_IDS = 17_000
 # Paramedic level shares in percent: primary care, advanced care.
 LEVEL_SHARES = (("PCP", 76), ("ACP", 24))
 # Home station weights for stations 1 to 6.
@@ -37,18 +38,17 @@ CREW_SIZE_SHARES = (20, 70, 10)
 # Problem codes after which half of the urgent calls bypass to a trauma centre.
 BYPASS_CODES = (2.0, 66.0, 67.0)
 MAX_AGE_DAYS = 110 * 365
+# Groups in which a duty pool's members are numbered.
+POOL_BUCKETS = 1024
 
 
 def synthetic_staff(spark: SparkSession, n: int, seed: int) -> DataFrame:
     """An invented roster of ``n`` staff with unique IDs and the service's mix.
 
-    IDs are a seeded permutation of the ID range, so they are unique without any
-    shuffle; levels and home stations are weighted draws; platoons 1-4 rotate.
+    IDs are a seeded permutation of a range that widens with the roster, so they are unique
+    without any shuffle; levels and home stations are weighted draws; platoons 1-4 rotate.
     """
-    low, high = STAFF_ID_RANGE
-    size = high - low + 1
-    if n > size:
-        raise ValueError(f"at most {size} staff fit the ID range")
+    low, size = FIRST_STAFF_ID, max(STAFF_IDS, 2 * n)
     # A multiplier coprime with the range size makes id -> (a * id + b) mod size a bijection.
     a = next(m for m in range(7919 + seed % 1000, size) if _gcd(m, size) == 1)
     b = seed % size
@@ -92,13 +92,19 @@ def _on_duty_pool(day_of_month: Column) -> Column:
 def crew_pools(staff: DataFrame) -> DataFrame:
     """Staff with a platoon, numbered 0..m-1 within their duty pool.
 
-    The numbering window has one partition per pool, so each pool's roster is
-    ordered in one task; a roster is a dimension of thousands of rows.
+    Members are numbered within buckets of the pool, and each bucket starts where the ones
+    before it end, so no task orders a whole pool.
     """
     pool = F.when(F.pmod(F.col("platoon"), F.lit(2)) == 0, F.lit(0)).otherwise(F.lit(1))
-    members = staff.filter(F.col("platoon").isNotNull()).select("moh_id", "station", pool.alias("pool"))
-    return members.withColumn("idx", (F.row_number().over(Window.partitionBy("pool").orderBy("moh_id")) - 1)
-                              .cast("long"))
+    bucket = F.pmod(F.xxhash64("moh_id"), F.lit(POOL_BUCKETS)).cast("int")
+    members = (staff.filter(F.col("platoon").isNotNull())
+               .select("moh_id", "station", pool.alias("pool"), bucket.alias("bucket")))
+    earlier = Window.partitionBy("pool").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = members.groupBy("pool", "bucket").count().select(
+        "pool", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("pool", "bucket").orderBy("moh_id"))
+    return (members.withColumn("place", place).join(starts, ["pool", "bucket"])
+            .select("moh_id", "station", "pool", (F.col("start") + F.col("place") - 1).cast("long").alias("idx")))
 
 
 def synthetic_calls(spark: SparkSession, staff: DataFrame, codes: DataFrame, n: int, seed: int,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewscore import schemas
+from crewscore.functions.csvtext import csv_quote
 from crewscore.loading.extracts import CALL_FORMAT, STAFF_FORMAT, ExtractFormat
 
 # Text formats of the dispatch and roster systems.
@@ -19,8 +20,8 @@ def as_text(column: str, data_type: T.DataType) -> Column:
 
     Dates are yyyy-mm-dd; timestamps yyyy-mm-ddThh:mm:ss with a six-digit
     fraction only when it is not zero; decimals the shortest text that reads back
-    as the same double, with a digit after the point (45.0, 48.01); integers
-    plain digits.
+    as the same double, with a digit after the point and no exponent (45.0,
+    0.0001); integers plain digits.
     """
     c = F.col(column)
     if isinstance(data_type, T.DateType):
@@ -29,9 +30,24 @@ def as_text(column: str, data_type: T.DataType) -> Column:
         fraction = F.date_format(c, "SSSSSS")
         return F.concat(F.date_format(c, TIMESTAMP_FORMAT),
                         F.when(fraction != "000000", F.concat(F.lit("."), fraction)).otherwise(F.lit("")))
+    if isinstance(data_type, T.DoubleType):
+        return plain_decimal(c.cast("string"))
     return c.cast("string")
 
 
+def plain_decimal(text: Column) -> Column:
+    """A double's shortest text such as 1.25E7 or 1.0E-4 without its exponent."""
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, whole = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
+    fraction = F.regexp_replace(F.regexp_extract(text, pattern, 3), "^0$", "")
+    power = F.regexp_extract(text, pattern, 4).try_cast("int")
+    filled = F.rpad(fraction, power, "0")
+    after = F.coalesce(F.nullif(F.substring(fraction, power + 1, F.length(fraction)), F.lit("")), F.lit("0"))
+    large = F.concat(sign, whole, filled, F.lit("."), after)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), whole, fraction)
+    return F.when(~text.contains("E"), text).when(power > 0, large).otherwise(small)
+
+
 def extract_text(df: DataFrame, fmt: ExtractFormat) -> DataFrame:
     """The table's columns as text, in the extract's header order; other columns dropped."""
     types = schemas.field_types(fmt.schema)
@@ -50,17 +66,16 @@ def write_extract(df: DataFrame, fmt: ExtractFormat, path: str) -> None:
           ignoreTrailingWhiteSpace=False, emptyValue="", encoding="UTF-8"))
 
 
-def written_lines(spark: SparkSession, path: str, fmt: ExtractFormat) -> DataFrame:
-    """The data lines of an exported folder (header lines left out)."""
-    header = ",".join(fmt.header)
-    return spark.read.text(path).filter(F.col("value") != header).select(F.col("value").alias("line"))
+def data_lines(df: DataFrame, fmt: ExtractFormat) -> DataFrame:
+    """The table's rows as the extract's data lines; one with a line break inside stays one."""
+    return extract_text(df, fmt).select(F.concat_ws(",", *[csv_quote(c) for c in fmt.header]).alias("line"))
 
 
 def export_calls(calls: DataFrame, path: str) -> DataFrame:
     write_extract(calls, CALL_FORMAT, path)
-    return written_lines(calls.sparkSession, path, CALL_FORMAT)
+    return data_lines(calls, CALL_FORMAT)
 
 
 def export_staff(staff: DataFrame, path: str) -> DataFrame:
     write_extract(staff, STAFF_FORMAT, path)
-    return written_lines(staff.sparkSession, path, STAFF_FORMAT)
+    return data_lines(staff, STAFF_FORMAT)

@@ -11,20 +11,20 @@ attempt and the tables.  Readers see only committed attempts, so
 * a snapshot table (such as the stored score) is replaced as a whole by
   committing a new version; readers switch from one complete version to the next.
 
-Readers turn the commit log (one small row per load) into a partition filter,
-so uncommitted attempts are pruned while planning.  One writer at a time is
-assumed.
+Commits are numbered, and the highest number is the newest version.  Readers join
+the commit log to the tables' partition columns, so Spark prunes uncommitted
+attempts at run time and the log never passes through its driver.  One writer at
+a time is assumed.
 """
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,8 @@ COMMITS = T.StructType([
     T.StructField("attempt", T.StringType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("number", T.LongType()),
+    T.StructField("basis", T.StringType()),
 ])
 
 LOAD_REPORT = T.StructType([
@@ -76,24 +78,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.append_tables = dict(append_tables or APPEND_TABLES)
         self.snapshot_tables = dict(snapshot_tables or SNAPSHOT_TABLES)
-        self._pinned: list | None = None
-
-    @contextlib.contextmanager
-    def pinned(self) -> Iterator[Warehouse]:
-        """Reads inside the block share one reading of the commit log.
-
-        Commits made through this object inside the block are added to it, so
-        the block sees its own writes.  With one writer at a time (the
-        warehouse's assumption) nothing else can commit meanwhile.
-        """
-        outer = self._pinned
-        if outer is None:
-            self._pinned = self.commits().collect()
-        try:
-            yield self
-        finally:
-            if outer is None:
-                self._pinned = None
 
     # layout
     def path(self, name: str) -> str:
@@ -135,67 +119,61 @@ class Warehouse:
         (df.select(*cols, F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt"))
          .write.mode("append").partitionBy(*PARTITIONS).parquet(self.path(name)))
 
-    def commit(self, load_id: str, attempt: str, tables: Iterable[str]) -> None:
-        """Makes the attempt's staged rows of ``tables`` visible, all at once."""
-        row = (load_id, attempt, sorted(set(tables)), dt.datetime.now())
+    def commit(self, load_id: str, attempt: str, tables: Iterable[str], basis: str | None = None) -> None:
+        """Makes the attempt's staged rows of ``tables`` visible, all at once.
+
+        ``basis`` optionally says what a snapshot was computed from.
+        """
+        number = (self.commits().agg(F.max("number")).first()[0] or 0) + 1
+        row = (load_id, attempt, sorted(set(tables)), dt.datetime.now(), number, basis)
         frame = self.spark.createDataFrame([row], COMMITS)
         frame.coalesce(1).write.mode("append").json(self.path("_commits"))
-        if self._pinned is not None:
-            self._pinned.append(Row(**dict(zip(COMMITS.fieldNames(), row))))
 
     # reads
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMITS).json(self.path("_commits"))
 
-    def _commit_rows(self, where=None) -> list:
-        if self._pinned is not None:
-            rows = self._pinned
-            return [r for r in rows if where is None or where(r)]
-        frame = self.commits()
-        return frame.collect() if where is None else [r for r in frame.collect() if where(r)]
-
     def is_committed(self, load_id: str) -> bool:
-        return bool(self._commit_rows(lambda r: r.load_id == load_id))
+        return not self.commits().filter(F.col("load_id") == load_id).isEmpty()
 
-    def has_table(self, name: str) -> bool:
-        """True when some commit made rows of ``name`` visible."""
-        return bool(self._commit_rows(lambda r: name in (r.tables or [])))
+    def _visible(self, name: str) -> DataFrame:
+        """The commits that make rows of ``name`` visible."""
+        found = self.commits().filter(F.array_contains("tables", name))
+        return found.orderBy(F.desc("number")).limit(1) if name in self.snapshot_tables else found
 
-    def _committed(self, name: str, where=None) -> list[str]:
-        """``load_id/attempt`` of the commits that make rows of ``name`` visible.
+    def contents(self, name: str, besides: str = "") -> str:
+        """A digest of the commits behind table ``name``, leaving out the load ``besides``.
 
-        The commit log is metadata, one small row per load, so it is read into
-        Spark's driver and turned into a partition filter: uncommitted attempts
-        are pruned while planning and their files are never opened.
+        Equal digests mean equal contents.
         """
-        rows = self._commit_rows(lambda r: name in (r.tables or []) and (where is None or where(r)))
-        if name in self.snapshot_tables and rows:
-            rows = [max(rows, key=lambda r: (r.committed_at, r.load_id))]
-        return [f"{r.load_id}/{r.attempt}" for r in rows]
+        count, marks = self._visible(name).filter(F.col("load_id") != besides).agg(
+            F.count("*"), F.bit_xor(F.xxhash64("load_id", "attempt"))).first()
+        return f"{count}/{marks}"
 
-    def _rows(self, name: str, keys: list[str]) -> DataFrame:
+    def newest(self, name: str) -> Row | None:
+        """The commit of snapshot table ``name``'s newest version."""
+        return self._visible(name).first()
+
+    def _rows(self, name: str, keys: DataFrame) -> DataFrame:
         data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        if not keys:
-            return data.filter(F.lit(False)).drop(*PARTITIONS)
-        part = F.concat(F.col("load_id"), F.lit("/"), F.col("attempt"))
-        return data.filter(part.isin(*keys)).drop(*PARTITIONS)
+        return data.join(keys.select(*PARTITIONS), list(PARTITIONS), "left_semi").drop(*PARTITIONS)
 
-    def read(self, name: str, loads=None) -> DataFrame:
+    def read(self, name: str, loads: Callable[[Column], Column] | None = None) -> DataFrame:
         """The committed contents of table ``name``.
 
-        ``loads`` optionally restricts the rows to loads whose ID meets a
-        condition, given as a function from the load ID (a string) to a bool.
+        ``loads`` optionally restricts the rows to loads whose ID meets a condition.
         """
-        where = None if loads is None else (lambda r: loads(r.load_id))
-        return self._rows(name, self._committed(name, where))
+        keys = self._visible(name)
+        return self._rows(name, keys if loads is None else keys.filter(loads(F.col("load_id"))))
 
     def read_load(self, name: str, load_id: str) -> DataFrame:
         """The rows of table ``name`` committed by load ``load_id``."""
-        return self._rows(name, self._committed(name, lambda r: r.load_id == load_id))
+        return self.read(name, lambda load: load == load_id)
 
     def read_staged(self, name: str, load_id: str, attempt: str) -> DataFrame:
         """The rows an attempt has staged in table ``name`` (committed or not)."""
-        return self._rows(name, [f"{load_id}/{attempt}"])
+        data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        return data.filter((F.col("load_id") == load_id) & (F.col("attempt") == attempt)).drop(*PARTITIONS)
 
     def replace(self, name: str, df: DataFrame, load_id: str | None = None) -> str:
         """Stores ``df`` as the new complete version of snapshot table ``name``."""

@@ -10,7 +10,7 @@ from crewscore.loading.extracts import CALL_FORMAT, STAFF_FORMAT
 INT_RE = re.compile(r"^\s*[+-]?\d+\s*$")
 DEC_RE = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
 DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
-TS_RE = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+TS_RE = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$")
 LIMITS = {"IntegerType()": 2**31, "LongType()": 2**63}
 
 
@@ -26,12 +26,12 @@ def convert(text, data_type):
         value = int(text.strip())
         return value if -LIMITS[kind] <= value < LIMITS[kind] else None
     if kind == "DoubleType()":
-        return float(text) if DEC_RE.match(text) else None
+        return float(text) if DEC_RE.match(text) and abs(float(text)) < float("inf") else None
     try:
         if kind == "DateType()":
             return dt.date.fromisoformat(text) if DATE_RE.match(text) else None
         if kind == "TimestampNTZType()":
-            return dt.datetime.fromisoformat(text) if TS_RE.match(text) else None
+            return dt.datetime.fromisoformat(text[:26]) if TS_RE.match(text) else None
     except ValueError:
         return None
     raise TypeError(kind)

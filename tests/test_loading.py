@@ -172,28 +172,55 @@ def test_views_register_and_drop(spark, sf0001):
     assert not spark.catalog.tableExists("paramedics")
 
 
-def test_fields_bind_by_the_delivery_header(spark, tmp_path_factory):
-    # Made-up deliveries: one lists the columns in another order, one lacks a column.
-    shuffled = list(reversed(schemas.CALL_HEADER))
-    values = {"call_id": "201", "patient": '"Lee, Ann"', "date_of_birth": "2010-05-05",
+def _made_up_line(call_id, **changes):
+    """A call line for these tests; names and IDs are made up."""
+    values = {"call_id": call_id, "patient": '"Lee, Ann"', "date_of_birth": "2010-05-05",
               "date_of_call": "2024-06-01T10:00:00", "problem_code": "2.0", "ctas": "1",
               "station": "4", "hospital_type": "Local", "attending_paramedic_id": "19001",
-              "paramedic_2_id": "", "paramedic_3_id": ""}
-    arrived = dt.datetime(2024, 7, 2, 2, 0)
-    short_header = [c for c in schemas.CALL_HEADER if c != "station"]
-    rows = [
-        ("call_list_c002_20240702.csv", arrived, 1, ",".join(shuffled)),
-        ("call_list_c002_20240702.csv", arrived, 2, ",".join(values[c] for c in shuffled)),
-        ("call_list_c003_20240702.csv", arrived, 1, ",".join(short_header)),
-        ("call_list_c003_20240702.csv", arrived, 2, ",".join(values[c] for c in short_header)),
-    ]
-    lines = spark.createDataFrame(rows, schemas.EXTRACT_LINES)
+              "paramedic_2_id": "", "paramedic_3_id": ""} | changes
+    return ",".join(str(values[c]) for c in schemas.CALL_HEADER)
+
+
+def _load_made_up(spark, tmp_path_factory, rows):
     warehouse = seeded(spark, str(tmp_path_factory.mktemp("wh4")), golden.staff(spark), golden.calls(spark))
-    result = loader.load_calls(warehouse, lines)
-    accepted = result.table("calls").collect()
-    assert len(accepted) == 1
-    call = accepted[0]
-    assert (call.call_id, call.patient, call.station, call.ctas) == (201, "Lee, Ann", 4, 1)
-    assert call.date_of_birth == dt.date(2010, 5, 5)
-    quarantined = {r.file_name: r.errors for r in result.table("calls_quarantine").collect()}
-    assert quarantined == {"call_list_c003_20240702.csv": ["malformed"]}
+    result = loader.load_calls(warehouse, spark.createDataFrame(rows, schemas.EXTRACT_LINES))
+    return ({r.call_id: r for r in result.table("calls").collect()},
+            {r.line_no: r.errors for r in result.table("calls_quarantine").collect()})
+
+
+def test_fields_bind_by_the_fixed_header_whatever_line_one_says(spark, tmp_path_factory):
+    arrived = dt.datetime(2024, 7, 2, 2, 0)
+    rows = [("odd.csv", arrived, 1, "patient,call_id"), ("odd.csv", arrived, 2, _made_up_line(201)),
+            ("none.csv", arrived, 2, _made_up_line(202)), ("none.csv", arrived, 3, _made_up_line(203))]
+    accepted, quarantined = _load_made_up(spark, tmp_path_factory, rows)
+    assert set(accepted) == {201, 202, 203} and not quarantined
+    assert (accepted[201].patient, accepted[201].station) == ("Lee, Ann", 4)
+
+
+def test_values_are_kept_exactly_and_must_fit(spark, tmp_path_factory):
+    arrived, odd = dt.datetime(2024, 7, 2, 2, 0), "a\u0085b\u2028c\rd"
+    lines = [_made_up_line(301, patient=f'"{odd}"'), _made_up_line(302, patient=f'"{"x" * 100_000}"'),
+             _made_up_line(303, problem_code="1e999"), _made_up_line(304, date_of_call="2024-06-01T10:00:00.123456789"),
+             _made_up_line(305) + "," * 20_000]
+    accepted, quarantined = _load_made_up(
+        spark, tmp_path_factory, [("f.csv", arrived, at, line) for at, line in enumerate(lines, 2)])
+    assert set(accepted) == {301, 304} and accepted[301].patient == odd
+    assert accepted[304].date_of_call == dt.datetime(2024, 6, 1, 10, 0, 0, 123456)
+    assert quarantined == {3: ["too_long:patient"], 4: ["bad_value:problem_code"], 6: ["malformed"]}
+
+
+def test_csv_files_load_as_they_land(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("drops")
+    lines = ["header", _made_up_line(401), "", _made_up_line(402), _made_up_line(401)]
+    (folder / "call_list_a.csv").write_bytes(b"\xef\xbb\xbf" + "\r\n".join(lines).encode() + b"\r\n")
+    (folder / "call_list_b.csv").write_bytes("\n".join(["header", _made_up_line(403)]).encode())
+    (folder / "staff_list_a.csv").write_bytes(b"header\nRoe,Sam,19555,PCP,3,1\n")
+    for at, path in enumerate(sorted(folder.iterdir())):
+        os.utime(path, (1_700_000_000 + at, 1_700_000_000 + at))
+    warehouse = seeded(spark, str(tmp_path_factory.mktemp("wh5")), golden.staff(spark), golden.calls(spark))
+    rows = loader.load_csv_folder(warehouse, str(folder)).collect()
+    assert {(r.call_id, r.file_name, r.line_no) for r in rows} == {
+        (401, "call_list_a.csv", 2), (402, "call_list_a.csv", 4), (403, "call_list_b.csv", 2)}
+    assert [r.line_no for r in warehouse.read("calls_quarantine").collect()] == [3]
+    assert warehouse.read("staff").filter("moh_id = 19555").count() == 1
+    assert loader.load_csv_folder(warehouse, str(folder)).count() == 0

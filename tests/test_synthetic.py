@@ -79,6 +79,12 @@ def test_synthetic_staff_mix(spark):
     assert staff.last_name.notna().all() and staff.first_name.notna().all()
 
 
+def test_large_rosters_have_unique_ids(spark):
+    from crewscore.plans.synthetic import synthetic_staff
+    ids = synthetic_staff(spark, 100_000, 11).select("moh_id")
+    assert ids.distinct().count() == 100_000
+
+
 def test_read_csv_with_overrides(spark, scratch):
     import os
     from pyspark.sql import types as T

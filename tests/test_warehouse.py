@@ -1,6 +1,7 @@
 """Visibility rules of the warehouse: only committed attempts are read."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 from crewscore import schemas
 from crewscore.sources.warehouse import Warehouse, new_attempt
@@ -29,7 +30,7 @@ def test_uncommitted_attempts_stay_invisible(spark, scratch):
 def test_snapshot_tables_show_the_latest_version(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     warehouse.create_tables()
-    assert not warehouse.has_table("trauma_score")
+    assert warehouse.newest("trauma_score") is None
     warehouse.replace("trauma_score", score_rows(spark, 1))
     warehouse.replace("trauma_score", score_rows(spark, 2))
     attempt = new_attempt()
@@ -38,17 +39,28 @@ def test_snapshot_tables_show_the_latest_version(spark, scratch):
     assert [r.monthly_exposure_count for r in rows] == [2]
 
 
-def test_appends_accumulate_and_pinned_reads_see_own_commits(spark, scratch):
+def test_the_newest_version_is_the_last_commit_whatever_the_clock_says(spark, scratch, monkeypatch):
+    warehouse = Warehouse(spark, scratch)
+    warehouse.create_tables()
+    warehouse.replace("trauma_score", score_rows(spark, 1))
+
+    earlier = SimpleNamespace(datetime=SimpleNamespace(now=lambda: dt.datetime(2001, 1, 1)))
+    monkeypatch.setattr("crewscore.sources.warehouse.dt", earlier)
+    warehouse.replace("trauma_score", score_rows(spark, 2))
+    assert [r.monthly_exposure_count for r in warehouse.read("trauma_score").collect()] == [2]
+
+
+def test_appends_accumulate(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     warehouse.create_tables()
     calls = golden.calls(spark)
-    with warehouse.pinned():
-        for load in ("a", "b"):
-            attempt = new_attempt()
-            warehouse.stage("calls", calls, load, attempt)
-            warehouse.commit(load, attempt, ["calls"])
-            assert warehouse.is_committed(load)
-        assert warehouse.read("calls").count() == 2 * calls.count()
+    for load in ("a", "b"):
+        before = warehouse.contents("calls")
+        attempt = new_attempt()
+        warehouse.stage("calls", calls, load, attempt)
+        warehouse.commit(load, attempt, ["calls"])
+        assert warehouse.contents("calls") != before == warehouse.contents("calls", besides=load)
+    assert warehouse.read("calls").count() == 2 * calls.count()
     assert warehouse.read("calls", loads=lambda load: load == "b").count() == calls.count()
 
 
