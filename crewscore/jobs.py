@@ -44,6 +44,11 @@ def _counts(spark: SparkSession, tables_dir: str, by_id: bool = False) -> DataFr
     return scores.monthly_counts(exposures.all_exposures(calls, staff, AS_OF), by_id=by_id)
 
 
+def _window(spark: SparkSession, tables_dir: str, by_id: bool = False) -> DataFrame:
+    """The monthly counts of the trailing window."""
+    return scores.window_counts(*_inputs(spark, tables_dir), AS_OF, MONTHS, by_id)
+
+
 def all_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = exposures.all_exposures(*_inputs(spark, tables_dir), AS_OF)
     df.createOrReplaceTempView("all_exposures")
@@ -118,51 +123,52 @@ def category_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.window_totals(_counts(spark, tables_dir), MONTHS)
+    return reports.window_totals(_window(spark, tables_dir), None)
 
 
 def window_totals_by_medic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.window_totals(_counts(spark, tables_dir, by_id=True), MONTHS, by_id=True)
+    return reports.window_totals(_window(spark, tables_dir, by_id=True), None, by_id=True)
 
 
 def rolling_top(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rolling_top(_counts(spark, tables_dir), MONTHS, TOP_K)
+    return reports.rolling_top(_window(spark, tables_dir), None, TOP_K)
 
 
 def rolling_for_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rolling_for_staff(_counts(spark, tables_dir), PICKED_NAME, MONTHS)
+    return reports.rolling_for_staff(_window(spark, tables_dir), PICKED_NAME, None)
 
 
 def service_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_median(_counts(spark, tables_dir), MONTHS)
+    return reports.service_median(_window(spark, tables_dir), None)
 
 
 def service_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_median_approx(_counts(spark, tables_dir), MONTHS)
+    return reports.service_median_approx(_window(spark, tables_dir), None)
 
 
 def staff_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.staff_vs_median(_counts(spark, tables_dir), PICKED_NAME, MONTHS)
+    return reports.staff_vs_median(_window(spark, tables_dir), PICKED_NAME, None,
+                                   category_options(spark, tables_dir))
 
 
 def service_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_total(_counts(spark, tables_dir), MONTHS)
+    return reports.service_total(_window(spark, tables_dir), None)
 
 
 def service_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_average(_counts(spark, tables_dir), MONTHS)
+    return reports.service_average(_window(spark, tables_dir), None)
 
 
 def service_average_by_medic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.service_average(_counts(spark, tables_dir, by_id=True), MONTHS, by_id=True)
+    return reports.service_average(_window(spark, tables_dir, by_id=True), None, by_id=True)
 
 
 def rolling_with_service(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rolling_with_service(_counts(spark, tables_dir), MONTHS, TOP_K)
+    return reports.rolling_with_service(_window(spark, tables_dir), None, TOP_K)
 
 
 def exposure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.exposure_alerts(_counts(spark, tables_dir), ALERT_THRESHOLD, MONTHS)
+    return reports.exposure_alerts(_window(spark, tables_dir), ALERT_THRESHOLD, None)
 
 
 def staff_exposure_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ reports, of ``trauma_score(..., by_id=True)``).  Reports other than
 ``monthly_report`` and ``staff_exposure_history`` read only the monthly counts,
 so ``monthly_counts`` can stand in for the score and spares the mean and rank.
 Several reports read the score more than once; callers running many of them
-should persist it or read the stored score.
+should persist it or read the stored score.  The trailing-window reports take
+``months=None`` for counts that hold the window only (``scores.window_counts``).
 """
 
 from __future__ import annotations
@@ -56,27 +57,29 @@ def category_options(score: DataFrame) -> DataFrame:
     return score.select("category").distinct()
 
 
-def trailing_window(score: DataFrame, months: int = 3) -> DataFrame:
+def trailing_window(score: DataFrame, months: int | None = 3) -> DataFrame:
     """Score rows of the last ``months`` + 1 calendar months.
 
     The window ends at the latest month with any exposure (any person or category)
     and starts ``months`` calendar months before it.  The latest month is a scalar
     subquery, evaluated once on the cluster; an empty score gives no rows.
     """
+    if months is None:
+        return score
     if not 1 <= months <= 12:
         raise ValueError("months must be between 1 and 12")
     latest = score.agg(F.max("call_month")).scalar()
     return score.filter(F.col("call_month") >= F.add_months(latest, -months))
 
 
-def window_totals(score: DataFrame, months: int = 3, by_id: bool = False) -> DataFrame:
+def window_totals(score: DataFrame, months: int | None = 3, by_id: bool = False) -> DataFrame:
     """Each person's exposures per category over the trailing window."""
     keys = ["category"] + (["medic_id"] if by_id else []) + list(NAME)
     return (trailing_window(score, months).groupBy(*keys)
             .agg(F.sum("monthly_exposure_count").cast("long").alias("total_exposures")))
 
 
-def rolling_top(score: DataFrame, months: int = 3, k: int = 10) -> DataFrame:
+def rolling_top(score: DataFrame, months: int | None = 3, k: int = 10) -> DataFrame:
     """The k people with most exposures per category in the window.
 
     ``rolling_avg`` is the window's sum, kept under the dashboard's name.  Ties at
@@ -90,7 +93,7 @@ def rolling_top(score: DataFrame, months: int = 3, k: int = 10) -> DataFrame:
             .orderBy("category", F.desc("rolling_avg"), "last_name", "first_name"))
 
 
-def rolling_for_staff(score: DataFrame, name: str, months: int = 3) -> DataFrame:
+def rolling_for_staff(score: DataFrame, name: str, months: int | None = 3) -> DataFrame:
     """One person's window totals per category, largest first; no limit, no zero rows.
 
     The window is fixed over everyone before the person is picked.
@@ -100,7 +103,7 @@ def rolling_for_staff(score: DataFrame, name: str, months: int = 3) -> DataFrame
             .orderBy(F.desc("rolling_avg")))
 
 
-def service_median(score: DataFrame, months: int = 3) -> DataFrame:
+def service_median(score: DataFrame, months: int | None = 3) -> DataFrame:
     """Exact median of people's window totals per category, labelled 'Service Median'.
 
     People without exposures in the category and window are left out.  Spark's
@@ -112,7 +115,7 @@ def service_median(score: DataFrame, months: int = 3) -> DataFrame:
             .withColumn("type", F.lit("Service Median")))
 
 
-def service_median_approx(score: DataFrame, months: int = 3, accuracy: int = 10000) -> DataFrame:
+def service_median_approx(score: DataFrame, months: int | None = 3, accuracy: int = 10000) -> DataFrame:
     """Approximate median from a quantile sketch, within about n/accuracy ranks of the middle."""
     return (window_totals(score, months).groupBy("category")
             .agg(F.percentile_approx("total_exposures", 0.5, accuracy).cast("double")
@@ -120,15 +123,17 @@ def service_median_approx(score: DataFrame, months: int = 3, accuracy: int = 100
             .withColumn("type", F.lit("Service Median")))
 
 
-def staff_vs_median(score: DataFrame, name: str, months: int = 3) -> DataFrame:
+def staff_vs_median(score: DataFrame, name: str, months: int | None = 3,
+                    categories: DataFrame | None = None) -> DataFrame:
     """The service medians plus one person's window totals, typed by the person's name.
 
     The person gets 0.0 for every category of the whole score in which they have
     no window total; medians are not filled in for categories without window rows.
+    A score that holds the window only needs the ``categories`` of all time beside it.
     """
     person = (window_totals(score, months).filter(full_name() == F.lit(name))
               .select("category", "total_exposures"))
-    categories = category_options(score)
+    categories = category_options(score) if categories is None else categories
     person_rows = (categories.join(person, "category", "left")
                    .select("category",
                            F.coalesce(F.col("total_exposures").cast("double"), F.lit(0.0))
@@ -137,7 +142,7 @@ def staff_vs_median(score: DataFrame, name: str, months: int = 3) -> DataFrame:
     return service_median(score, months).unionByName(person_rows)
 
 
-def service_total(score: DataFrame, months: int = 3) -> DataFrame:
+def service_total(score: DataFrame, months: int | None = 3) -> DataFrame:
     """The whole service's window sum per category, as the pseudo-person SERVICE, TOTAL."""
     return (trailing_window(score, months).groupBy("category")
             .agg(F.sum("monthly_exposure_count").cast("long").alias("rolling_avg"))
@@ -145,7 +150,7 @@ def service_total(score: DataFrame, months: int = 3) -> DataFrame:
                     F.lit("TOTAL").alias("first_name"), "rolling_avg"))
 
 
-def service_average(score: DataFrame, months: int = 3, by_id: bool = False) -> DataFrame:
+def service_average(score: DataFrame, months: int | None = 3, by_id: bool = False) -> DataFrame:
     """The window sum per category divided by the people in it, as SERVICE, AVERAGE.
 
     As the dashboard defined it, people are counted by distinct surname;
@@ -158,7 +163,7 @@ def service_average(score: DataFrame, months: int = 3, by_id: bool = False) -> D
                     F.lit("AVERAGE").alias("first_name"), "rolling_avg"))
 
 
-def rolling_with_service(score: DataFrame, months: int = 3, k: int = 10) -> DataFrame:
+def rolling_with_service(score: DataFrame, months: int | None = 3, k: int = 10) -> DataFrame:
     """The leaderboard stacked with the service total and average rows, values as doubles."""
     def as_double(df: DataFrame) -> DataFrame:
         return df.select("category", *NAME, F.col("rolling_avg").cast("double").alias("rolling_avg"))
@@ -167,7 +172,7 @@ def rolling_with_service(score: DataFrame, months: int = 3, k: int = 10) -> Data
             .unionByName(as_double(service_average(score, months))))
 
 
-def exposure_alerts(score: DataFrame, threshold: int, months: int = 3) -> DataFrame:
+def exposure_alerts(score: DataFrame, threshold: int, months: int | None = 3) -> DataFrame:
     """People whose window total in a category reaches ``threshold``: due a check-in."""
     return window_totals(score, months).filter(F.col("total_exposures") >= threshold)
 

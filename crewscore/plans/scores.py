@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewscore.functions.dates import month_start
 from crewscore.operators.standing import with_category_standing
+from crewscore.plans.exposures import all_exposures
 
 SCORE_COLUMNS = ("last_name", "first_name", "category", "call_month", "monthly_exposure_count",
                  "service_wide_avg", "rank_in_category")
@@ -58,3 +61,27 @@ def score_from_counts(counts: DataFrame, by_id: bool = False) -> DataFrame:
     scored = with_category_standing(counts, "monthly_exposure_count")
     return scored.select(*_keys(by_id), "call_month", "monthly_exposure_count", "service_wide_avg",
                          "rank_in_category")
+
+
+def window_counts(calls: DataFrame, staff: DataFrame, as_of: str | dt.date, months: int,
+                  by_id: bool = False) -> DataFrame:
+    """``monthly_counts`` of the last ``months`` + 1 calendar months with their calls only.
+
+    The window ends at the latest month with any exposure.  That month is found once, among the
+    last year's calls if they hold one, and the window's first day then bounds the scan of the
+    calls, so older files and row groups are never read.
+    """
+    if not 1 <= months <= 12:
+        raise ValueError("months must be between 1 and 12")
+    newest = calls.agg(F.max("date_of_call")).first()[0]
+    latest = None
+    for since in (newest and newest - dt.timedelta(days=366), dt.datetime.min):
+        if latest is None and since is not None:
+            recent = calls.filter(F.col("date_of_call") >= F.lit(since).cast("timestamp_ntz"))
+            latest = all_exposures(recent, staff, as_of).agg(F.max(month_start("call_date"))).first()[0]
+    if latest is None:
+        return monthly_counts(all_exposures(calls.limit(0), staff, as_of), by_id)
+    month = latest.year * 12 + latest.month - 1 - months
+    first = dt.datetime(month // 12, month % 12 + 1, 1)
+    inside = calls.filter(F.col("date_of_call") >= F.lit(first).cast("timestamp_ntz"))
+    return monthly_counts(all_exposures(inside, staff, as_of), by_id)

@@ -93,3 +93,11 @@ def test_repartitioning_changes_no_result(spark, tables):
     b = scores.trauma_score(exposures.all_exposures(calls.repartition(13), staff.repartition(3),
                                                     jobs.AS_OF))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_window_reports_bound_the_calls_scan_by_date(spark, tables):
+    for report in (jobs.window_totals, jobs.rolling_top, jobs.service_average):
+        df = report(spark, tables)
+        df.collect()
+        scans = [line for line in _plan(df).splitlines() if "ambulance_calls.parquet" in line]
+        assert scans and all("GreaterThanOrEqual(date_of_call" in line for line in scans)
