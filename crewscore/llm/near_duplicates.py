@@ -31,8 +31,8 @@ COMMON_SHARE = 1e-3
 COMMON_SHINGLES = 1 << 17
 #: Comparisons with one document that a task makes; more are dealt among tasks.
 TASK_COMPARISONS = 10_000
-#: Bits of a set's parity map.
-MAP_BITS = 2048
+#: Bits for each shingle in a set's parity map, before rounding up to a power of two.
+MAP_BITS = 4
 #: Buckets of document IDs by which scans leave out sets that no comparison needs.
 ID_BUCKETS = 1 << 20
 
@@ -49,14 +49,24 @@ def _sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray
     return shingles[new], owner[new]
 
 
-def _parity_maps(shingles: np.ndarray, owner: np.ndarray, documents: int) -> np.ndarray:
-    """A row of packed bits for each document: which hash buckets hold an odd number of shingles."""
-    places, counts = np.unique(owner * MAP_BITS + (shingles % np.uint64(MAP_BITS)).astype(np.int64),
+def _parity_maps(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Packed bits for each document: which hash buckets hold an odd number of its shingles."""
+    bits = 1 << np.ceil(np.log2(np.maximum(sizes * MAP_BITS, 64))).astype(np.int64)
+    ends = np.cumsum(bits)
+    own = bits[owner]
+    places, counts = np.unique((ends - bits)[owner] + (shingles & (own - 1).astype(np.uint64)).astype(np.int64),
                                return_counts=True)
     places = places[counts % 2 == 1]
-    maps = np.zeros(documents * MAP_BITS // 8, np.uint8)
+    maps = np.zeros(bits.sum() // 8, np.uint8)
     np.bitwise_or.at(maps, places // 8, (1 << places % 8).astype(np.uint8))
-    return maps.reshape(documents, -1)
+    return np.split(maps, ends[:-1] // 8)
+
+
+def _bits_apart(left: bytes, right: bytes) -> int:
+    """Bits in which two parity maps differ; the longer one is folded to the other's length."""
+    short, long = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum(dtype=np.int64))
 
 
 class _Order:
@@ -134,7 +144,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
                     [batch.column("id").slice(begin, end - begin), pa.array(size.astype(np.int32)),
                      pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
                      as_binary([ordered[a:a + n] for a, n in zip(first, prefix)]),
-                     as_binary(list(_parity_maps(shingles, owner, end - begin)))],
+                     as_binary(_parity_maps(shingles, owner, size))],
                     ["id", "n", "high", "low", "prefix", "map"])
 
     sets = checkpointed(texts.mapInArrow(
@@ -163,10 +173,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8)
-                           .reshape(len(batch), -1) for name in ("a_map", "b_map"))
             sizes = batch.column("a_n").to_numpy().astype(np.int64) + batch.column("b_n").to_numpy()
-            apart = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+            apart = np.array([_bits_apart(left, right) for left, right in zip(
+                batch.column("a_map").to_pylist(), batch.column("b_map").to_pylist())], np.int64)
             yield batch.select(["a", "b"]).filter(pa.array(apart <= sizes - 2 * _least_overlap(sizes, min_percent)))
 
     def links(pairs: DataFrame) -> DataFrame:

@@ -23,8 +23,10 @@ from crewscore.llm.textbytes import IS_SPACE, LOWER, mix, text_slices, word_hash
 #: Labelled documents that a classifier is fitted on, at most.
 SAMPLE_DOCUMENTS = 20_000
 FEATURE_BITS = 20
-#: Features kept for each question, those that separate the classes best.
+#: Features kept for each question: those that separate the classes best, and only if the gap
+#: between the classes is so many standard errors wide.
 KEPT_FEATURES = 1000
+LEAST_ERRORS = 6.0
 
 #: Insults, for the labellers of toxic text.
 MILD_INSULTS = ("clown", "disgusting", "loser", "pathetic", "trash", "worthless")
@@ -39,7 +41,7 @@ _UPPER[ord("A"):ord("Z") + 1] = True
 
 def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each document: symbols for each word, the share of capitals among ASCII letters, and
-    the share of words equal to the word before."""
+    the share of words equal to the word before.  A few such words say little in a short text."""
     lengths = np.diff(offsets)
     owner = np.repeat(np.arange(len(lengths)), lengths)
     count = lambda marks: np.bincount(owner[marks], minlength=len(lengths))
@@ -49,7 +51,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n_words = np.maximum(np.diff(first), 1)
     letters = (LOWER[data] >= ord("a")) & (LOWER[data] <= ord("z"))
     return np.stack([count(_SYMBOL[data]) / n_words, count(_UPPER[data]) / np.maximum(count(letters), 1),
-                     np.bincount(word_owner[again], minlength=len(lengths)) / n_words], axis=1)
+                     np.bincount(word_owner[again], minlength=len(lengths)) / (n_words + 8)], axis=1)
 
 
 def _holds_any(data: np.ndarray, offsets: np.ndarray, listed: tuple[str, ...]) -> np.ndarray:
@@ -200,9 +202,9 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
         if not yes or not no:
             continue
         n, hits = F.col("n"), F.col(question)
-        gap = F.abs(hits / yes - (n - hits) / no) / F.sqrt(n / size * (1 - n / (size + 1)))
-        models[question] = np.sort([row[0] for row in sums.orderBy(gap.desc(), "feature")
-                                    .limit(KEPT_FEATURES).select("feature").collect()])
+        errors = F.abs(hits / yes - (n - hits) / no) / F.sqrt(n / size * (1 - n / (size + 1)) * (1 / yes + 1 / no))
+        models[question] = np.sort([row[0] for row in sums.filter(errors > LEAST_ERRORS)
+                                    .orderBy(errors.desc(), "feature").limit(KEPT_FEATURES).select("feature").collect()])
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, offsets, voted in each_slice(batches):
