@@ -25,8 +25,8 @@ from crewscore.llm.components import connected_components
 from crewscore.llm.shared import checkpointed, stream_by
 from crewscore.llm.textbytes import as_binary, mix, shingle_hashes, text_slices, word_hashes
 
-#: A shingle in more than this share of the documents is put last in the global order.
-COMMON_SHARE = 1e-3
+#: A shingle in more documents than this is put last in the global order.
+COMMON_DOCUMENTS = 50
 #: Most shingles ordered by their frequency; the order affects speed only.
 COMMON_SHINGLES = 1 << 17
 #: Comparisons with one document that a task makes; more are dealt among tasks.
@@ -88,30 +88,29 @@ class _Order:
 
 
 def _common(texts: DataFrame, words: int) -> list[int]:
-    """Shingles that many documents of some chunk hold, least common first."""
+    """Shingles that many documents hold, as far as they repeat within a chunk; least common first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, documents, size = [], 0, 0
+        held, size = [], 0
 
         def frequent() -> pa.RecordBatch:
             values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts > max(2, documents * COMMON_SHARE / 2)
+            often = counts > 1
             return pa.RecordBatch.from_arrays(
                 [pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
         for batch in batches:
-            for begin, end, data, offsets in text_slices(batch.column("text")):
+            for _, _, data, offsets in text_slices(batch.column("text")):
                 held.append(_sets(data, offsets, words)[0])
-                documents, size = documents + end - begin, size + len(held[-1])
+                size += len(held[-1])
                 if size > 1 << 22:
                     yield frequent()
-                    held, documents, size = [], 0, 0
+                    held, size = [], 0
         if held:
             yield frequent()
 
-    least = max(2, texts.count() * COMMON_SHARE)
     rows = (texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .filter(F.col("n") > least).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect())
+            .filter(F.col("n") > COMMON_DOCUMENTS).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect())
     return [row["shingle"] for row in reversed(rows)]
 
 
