@@ -64,10 +64,11 @@ class ItemIndex:
             runs, _ = shingle_hashes(own, np.array([0, len(own)]), SHINGLE_WORDS)
             self.questions.append(np.unique(runs[:(len(runs) + 1) // 2]))
             self.answers.append(np.unique(runs[(len(runs) + 1) // 2:]))
-            # Each missing word takes at least one word sequence with it.
-            missing = int((1 - min_overlap) * len(runs))
+            # Each missing word takes at least one word sequence with it.  Shares are compared as in
+            # the overlap check, so that rounding is the same; one word at least is always there.
+            missing = np.count_nonzero(np.arange(len(runs)) / len(runs) >= min_overlap)
             impacts = np.sort(self.impacts[self.items == number])
-            self.thresholds[number] = impacts[:len(impacts) - missing].sum() * 0.999
+            self.thresholds[number] = impacts[:max(len(impacts) - missing, 1)].sum() * 0.999
         self.block_thresholds = np.minimum.reduceat(self.thresholds, blocks)
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, dict]]:

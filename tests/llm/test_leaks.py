@@ -19,6 +19,15 @@ def test_found_items_equal_a_full_comparison(spark, monkeypatch):
     assert found == wanted and len(wanted) > 10 and len(rows) == len(documents())
 
 
+def test_items_with_exactly_the_least_overlap_are_found(spark):
+    words = "every fine morning seven grey herons slowly cross our wide and quiet river bend".split()
+    for size, changes in ((9, 1), (14, 2)):
+        item = spark.createDataFrame([(size, " ".join(words[:size]))], "item_id long, text string")
+        changed = " ".join(words[:size - changes] + ["other"] * changes)
+        found = leaks.with_leaks(frame(spark, [(1, changed, None, None)]), item).first().leaks
+        assert [(leak.item_id, leak.overlap) for leak in found] == [(size, 0.8)]
+
+
 def test_odd_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert all(r.leaks == [] for r in leaks.with_leaks(frame(spark), none).collect())
