@@ -6,7 +6,8 @@ and neighbouring windows with the same gram travel as one segment: about one row
 with hashes instead of text.  A segment whose exact content occurs again is repeated throughout.
 Only where segments share a gram but differ, at the edges of repeated passages, are their bytes
 fetched: they are sorted as suffixes, and the previous and next smaller position within equal
-factors tell whether a window occurred before.
+factors tell whether a window occurred before.  Where too many segments share a gram to be sorted
+together, as around a passage that much of the corpus quotes, their windows are hashed and counted.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from crewscore.llm.shared import checkpointed, free_name
 from crewscore.llm.textbytes import prefix_hash, span_hash, text_slices
 
 GRAM_BYTES = 64
-#: Bytes of segments sorted at once; the segments of one gram stay together.
+#: Bytes of segments sorted at once; the segments of one gram stay together, or are not sorted if they have more.
 SORT_BYTES = 2 << 20
 
 _SEGMENT = "gram long, content long, id long, start int, windows int, loops boolean"
@@ -170,7 +171,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = T
     contents = found.groupBy("gram", "content").agg(
         copies_found.alias("n"), F.min(F.struct("id", "start", "windows")).alias("first"),
         F.max("loops").alias("loops"))
-    shared = contents.groupBy("gram").agg(F.sum("n").alias("uses"), F.count("*").alias("kinds"))
+    shared = contents.groupBy("gram").agg(
+        F.sum("n").alias("uses"), F.count("*").alias("kinds"),
+        (F.sum(F.col("first.windows") + F.lit(length - 1).cast("long")) > SORT_BYTES).alias("crowded"))
     shared = shared.filter("uses > 1").drop("uses")
     repeated = checkpointed(contents.join(shared, "gram", "left").filter("n > 1 or kinds > 1 or loops"))
 
@@ -180,7 +183,8 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = T
         .filter(F.lit(not keep_first) | (F.col("id") != F.col("first_id"))
                 | (F.col("start") != F.col("first_start"))).select("id", "start", "windows"))
 
-    wanted = (repeated.filter("kinds > 1 or loops")
+    differing = repeated.filter("kinds > 1 or loops").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    wanted = (differing.filter("not crowded")
               .groupBy(F.col("first.id").alias("id"))
               .agg(F.collect_list(F.struct("gram", "n", "first.start", "first.windows")).alias("wanted")))
 
@@ -225,12 +229,47 @@ def remove_repeats(documents: DataFrame, length: int = 200, keep_first: bool = T
         fetch, "gram long, n long, start int, windows int, id long, piece binary")
     edges = (pieces.repartition("gram").sortWithinPartitions("gram")
              .mapInArrow(sort, "id long, start int, windows int"))
-    spans = copies.unionByName(edges).groupBy("id").agg(
+    found_again = copies.unionByName(edges)
+    crowded = differing.filter("crowded")
+    if not crowded.isEmpty():
+        found_again = found_again.unionByName(
+            _counted_windows(texts, crowded, length, keep_first, group_column is not None))
+    spans = found_again.groupBy("id").agg(
         F.collect_list(F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end")))
         .alias("spans"))
     return _without(documents, texts, spans, key, id_column, text_column)
 
 
+def _counted_windows(texts: DataFrame, crowded: DataFrame, length: int, keep_first: bool, apart: bool) -> DataFrame:
+    """(id, start, windows) of the repeated windows in segments whose grams have too many to sort.
+
+    Equal windows share their gram, so all that could be equal are among these.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                data = np.frombuffer(batch.column("text")[row].as_py().encode(), np.uint8)
+                start = np.concatenate([np.arange(part["start"], part["start"] + part["windows"])
+                                        for part in batch.column("wanted")[row].as_py()])
+                start = start[start + length <= len(data)]
+                window = span_hash(prefix_hash(data), start, start + length)
+                window += np.uint64(batch.column("salt")[row].as_py() % (1 << 64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(window.view(np.int64)), pa.array(np.full(len(start), batch.column("id")[row].as_py())),
+                     pa.array(start.astype(np.int32))], ["window", "id", "start"])
+
+    wanted = crowded.groupBy(F.col("first.id").alias("id")).agg(
+        F.collect_list(F.struct("first.start", "first.windows")).alias("wanted"))
+    windows = checkpointed(texts.join(wanted, "id").mapInArrow(cut, "window long, id long, start int"))
+    again = F.min("id") < F.max("id") if apart else F.count("*") > 1
+    repeated = windows.groupBy("window").agg(
+        again.alias("again"), F.min(F.struct("id", "start")).alias("earliest")).filter("again")
+    return (windows.join(repeated, "window")
+            .filter(F.lit(not keep_first) | (F.struct("id", "start") > F.col("earliest")))
+            .select("id", "start", F.lit(1).alias("windows")))
+
+
 _PIECE = pa.schema([("gram", pa.int64()), ("n", pa.int64()), ("start", pa.int32()),
                     ("windows", pa.int32()), ("id", pa.int64()), ("piece", pa.binary())])
 

@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -34,6 +34,25 @@ def test_repeated_strings_are_removed(spark, monkeypatch, length, keep_first, so
         documents(), length, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_passage_in_many_surroundings_is_not_sorted_at_once(spark, monkeypatch, keep_first):
+    by_size = repeats._by_size
+
+    def small_grams(table):
+        sizes = Counter()
+        for gram, piece in zip(table.column("gram").to_pylist(), table.column("piece").to_pylist()):
+            sizes[gram] += len(piece)
+        assert max(sizes.values()) <= 4000
+        return by_size(table)
+
+    monkeypatch.setattr(repeats, "SORT_BYTES", 4000)
+    monkeypatch.setattr(repeats, "_by_size", small_grams)
+    passage = " ".join(f"passage{number}" for number in range(12))
+    rows = [(number, f"{number ** 5} " * 20 + passage + f" {number ** 7}" * 20, None, None) for number in range(2, 150)]
+    out = repeats.remove_repeats(frame(spark, rows), 100, keep_first).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in out} == expected(rows, 100, keep_first)
+
+
 def test_groups_are_judged_apart(spark):
     text = "a sentence that is certainly longer than sixty-four bytes, and then some"
     rows = [(1, text + " one", "g", None), (2, text, "g", None), (3, text, "h", None), (4, "xy" * 90, "h", None)]
