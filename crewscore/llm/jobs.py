@@ -6,12 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from crewscore.llm import fingerprints, mixing, quality
+from crewscore.llm import centroids, fingerprints, mixing, quality
 from crewscore.llm.context_mixing import score_texts
 from crewscore.llm.html_text import extract_text
 from crewscore.llm.leaks import with_leaks
 from crewscore.llm.line_dedup import drop_repeated_lines
 from crewscore.llm.near_duplicates import near_duplicates
+from crewscore.llm.odd_sketches import deduplicate
 from crewscore.llm.repeats import remove_repeats
 from crewscore.llm.token_count import token_counter
 
@@ -108,3 +109,15 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(read(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def sketched_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its distinct three-word sequences, the group 85 % alike, and whether it stays."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return deduplicate(documents, shingle_words=3, min_percent=85)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding: the nearest of 16 centroids after three rounds, with distances and inertia."""
+    points = centroids.whole_vectors(read(spark, tables_dir, "embeddings"))
+    return centroids.with_summary(spark, *centroids.cluster(points, count=16, rounds=3))

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from crewscore.session import state_root
 
+#: Buckets of IDs by which scans leave out rows that nothing needs.
+ID_BUCKETS = 1 << 20
+
 ArrowMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -36,3 +40,27 @@ def stream_by(tables: DataFrame, rows: DataFrame, keys: list[str], function: Arr
             .unionByName(rows.withColumn("is_row", F.lit(True)), allowMissingColumns=True))
     return (both.repartition(*keys).sortWithinPartitions(*keys, "is_row", *order)
             .mapInArrow(function, schema))
+
+
+class MarkedIds:
+    """The buckets of some IDs, sent to every task in a bitmap of fixed size.
+
+    ``filter`` drops most rows with other IDs before any work is spent on them; the few that
+    share a bucket must be left out by a join.
+    """
+
+    def __init__(self, ids: DataFrame) -> None:
+        marks = np.zeros(ID_BUCKETS, bool)
+        marks[[row[0] for row in ids.select(self._bucket().alias("bucket")).distinct().collect()]] = True
+        self._marks = ids.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    @staticmethod
+    def _bucket():
+        return F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int")
+
+    def with_mark(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumn("bucket", self._bucket())
+
+    def filter(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        buckets = batch.column("bucket").to_numpy()
+        return batch.filter(pa.array((self._marks.value[buckets // 8] >> (7 - buckets % 8)) & 1 == 1))

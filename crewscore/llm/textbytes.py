@@ -114,6 +114,16 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np
     return out, owner
 
 
+def distinct_shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes and their documents' numbers, by document and then by hash."""
+    shingles, owner = shingle_hashes(*word_hashes(data, offsets), size)
+    order = np.lexsort((shingles, owner))
+    shingles, owner = shingles[order], owner[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
+    return shingles[new], owner[new]
+
+
 def as_binary(parts: list[np.ndarray]) -> pa.Array:
     """Arrays as one Arrow column of binary values."""
     return pa.array([np.ascontiguousarray(part).tobytes() for part in parts], pa.binary())
