@@ -11,6 +11,7 @@ from crewscore.loading.extracts import ExtractFormat, raw_name
 
 MALFORMED = "malformed"
 CONFLICT = "conflict"
+UNKNOWN_MEDIC = "unknown_medic"
 
 
 def _reasons(fmt: ExtractFormat, known: dict[str, Column]) -> list[Column]:
@@ -25,7 +26,7 @@ def _reasons(fmt: ExtractFormat, known: dict[str, Column]) -> list[Column]:
         if c in fmt.max_length:
             reasons.append(F.when(F.length(F.rtrim(raw)) > fmt.max_length[c], F.lit(f"too_long:{c}")))
         if c in known:
-            reasons.append(F.when(typed.isNotNull() & ~known[c], F.lit(f"unknown_medic:{c}")))
+            reasons.append(F.when(typed.isNotNull() & ~known[c], F.lit(f"{UNKNOWN_MEDIC}:{c}")))
     return reasons
 
 

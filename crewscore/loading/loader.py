@@ -9,6 +9,7 @@ stored, its quarantined lines are already quarantined).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -45,10 +46,6 @@ def line_outcomes(lines: DataFrame, fmt: ExtractFormat, stored: DataFrame,
     return decide(checked_lines(lines, fmt, roster_ids), fmt, stored.select(fmt.key), prior)
 
 
-def accepted_rows(outcomes: DataFrame, fmt: ExtractFormat) -> DataFrame:
-    return outcomes.filter(F.col("status") == ACCEPTED).select(*fmt.columns)
-
-
 def quarantine_rows(outcomes: DataFrame) -> DataFrame:
     return (outcomes.filter(F.col("status") == QUARANTINED)
             .select(*LINE_KEY, "line", "errors"))
@@ -66,11 +63,12 @@ class LoadResult:
 
 
 def stage_load(warehouse: Warehouse, fmt: ExtractFormat, lines: DataFrame, roster_ids,
-               load_id: str, attempt: str, stored: DataFrame | None = None,
+               load: str | DataFrame, attempt: str, stored: DataFrame | None = None,
                prior: DataFrame | None = None) -> list[str]:
     """Decides every line of ``lines`` and stages accepted rows, new quarantine rows and the report.
 
-    ``stored`` defaults to the table's committed rows.  Returns the tables staged.
+    ``load`` is the load's ID, or has one (``load_id``) for each delivery.  ``stored`` defaults to
+    the table's committed rows.  Returns the tables staged.
     """
     stored = warehouse.read(fmt.kind) if stored is None else stored
     # The decision reads the checked lines in several branches, and the
@@ -82,22 +80,31 @@ def stage_load(warehouse: Warehouse, fmt: ExtractFormat, lines: DataFrame, roste
     q_table = QUARANTINE_TABLE[fmt.kind]
     already = warehouse.read(q_table).select(*LINE_KEY)
     new_quarantine = quarantine_rows(outcomes).join(already, list(LINE_KEY), "left_anti")
-    warehouse.stage(fmt.kind, accepted_rows(outcomes, fmt), load_id, attempt)
-    warehouse.stage(q_table, new_quarantine, load_id, attempt)
-    warehouse.stage("load_report", delivery_report(lines, outcomes, fmt.kind), load_id, attempt)
+    accepted = outcomes.filter(F.col("status") == ACCEPTED)
+    report = delivery_report(lines, outcomes, fmt.kind)
+    load_id = load if isinstance(load, str) else None
+    with_load = lambda rows: rows if load_id else rows.join(F.broadcast(load), ["file_name", "arrived_at"])
+    writes = {fmt.kind: accepted, q_table: new_quarantine, "load_report": report}
+    if fmt is CALL_FORMAT:
+        writes["call_origins"] = accepted
+    # The writes are small and wait for each other's scheduling more than for the cluster.
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for write in [pool.submit(warehouse.stage, name, with_load(rows), load_id, attempt)
+                      for name, rows in writes.items()]:
+            write.result()
     outcomes.unpersist()
     checked.unpersist()
-    return [fmt.kind, q_table, "load_report"]
+    return list(writes)
 
 
-def _new_load_id() -> str:
+def new_load_id() -> str:
     return f"load-{uuid.uuid4().hex}"
 
 
 def load_staff(warehouse: Warehouse, staff_lines: DataFrame, load_id: str | None = None) -> LoadResult:
     """Loads roster drops: new staff IDs are appended, bad and conflicting lines quarantined."""
     warehouse.create_tables()
-    load_id, attempt = load_id or _new_load_id(), new_attempt()
+    load_id, attempt = load_id or new_load_id(), new_attempt()
     tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
     warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
@@ -106,7 +113,7 @@ def load_staff(warehouse: Warehouse, staff_lines: DataFrame, load_id: str | None
 def load_calls(warehouse: Warehouse, call_lines: DataFrame, load_id: str | None = None) -> LoadResult:
     """Loads call drops against the stored roster: new call IDs appended, the rest set aside."""
     warehouse.create_tables()
-    load_id, attempt = load_id or _new_load_id(), new_attempt()
+    load_id, attempt = load_id or new_load_id(), new_attempt()
     roster = warehouse.read("staff").select("moh_id")
     tables = stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
     warehouse.commit(load_id, attempt, tables)
@@ -120,10 +127,10 @@ def load_all(warehouse: Warehouse, staff_lines: DataFrame, call_lines: DataFrame
     Both halves are committed together: either the whole load is visible or none.
     """
     warehouse.create_tables()
-    load_id, attempt = load_id or _new_load_id(), new_attempt()
+    load_id, attempt = load_id or new_load_id(), new_attempt()
     tables = stage_load(warehouse, STAFF_FORMAT, staff_lines, None, load_id, attempt)
     roster = (warehouse.read("staff").select("moh_id")
-              .unionByName(warehouse.read_staged("staff", load_id, attempt).select("moh_id")))
+              .unionByName(warehouse.read_staged("staff", attempt).select("moh_id")))
     tables += stage_load(warehouse, CALL_FORMAT, call_lines, roster, load_id, attempt)
     warehouse.commit(load_id, attempt, tables)
     return LoadResult(warehouse, load_id)
@@ -137,10 +144,6 @@ def load_csv_folder(warehouse: Warehouse, folder: str, staff_pattern: str = "sta
     """
     staff_lines = csv_lines(warehouse.spark, folder, staff_pattern)
     call_lines = csv_lines(warehouse.spark, folder, call_pattern)
-    calls = load_all(warehouse, staff_lines, call_lines).table("calls")
-    # The accepted line is the earliest one with the accepted values.
-    typed = typed_lines(call_lines, CALL_FORMAT).filter(F.col("_field_count") == len(CALL_FORMAT.header))
-    values = F.struct(*CALL_FORMAT.columns)
-    lines = typed.groupBy("call_id", values.alias("own")).agg(F.min(F.struct("arrived_at", "file_name", "line_no")).alias("at"))
-    return (calls.withColumn("own", values).join(lines, ["call_id", "own"])
-            .select(*CALL_FORMAT.columns, "at.file_name", "at.arrived_at", "at.line_no"))
+    result = load_all(warehouse, staff_lines, call_lines)
+    return (result.table("calls").join(result.table("call_origins"), "call_id")
+            .select(*CALL_FORMAT.columns, "file_name", "arrived_at", "line_no"))

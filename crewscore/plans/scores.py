@@ -36,10 +36,11 @@ def _keys(by_id: bool) -> list[str]:
     return (["medic_id"] if by_id else []) + ["last_name", "first_name", "category"]
 
 
-def monthly_counts(exposures: DataFrame, by_id: bool = False, date_col: str = "call_date") -> DataFrame:
-    """Distinct exposure calls per person (name or ID), category and month."""
+def monthly_counts(exposures: DataFrame, by_id: bool = False, date_col: str = "call_date",
+                   also: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct exposure calls per person (name or ID), category and month, and per columns ``also``."""
     return (exposures.withColumn("call_month", month_start(date_col))
-            .groupBy(*_keys(by_id), "call_month")
+            .groupBy(*also, *_keys(by_id), "call_month")
             .agg(F.count_distinct("call_id").alias("monthly_exposure_count")))
 
 

@@ -51,6 +51,21 @@ LOAD_REPORT = T.StructType([
     T.StructField("quarantined", T.LongType()),
 ])
 
+# Exposure calls that a load adds to a person's month, on top of the stored score.
+SCORE_CHANGES = T.StructType(schemas.TRAUMA_SCORE.fields[:5])
+
+# People's exposures per category over the trailing window, and who newly reached the threshold.
+ALERT_TOTALS = T.StructType([
+    T.StructField("category", T.StringType()),
+    T.StructField("last_name", T.StringType()),
+    T.StructField("first_name", T.StringType()),
+    T.StructField("total_exposures", T.LongType()),
+])
+ALERTS = T.StructType([*ALERT_TOTALS.fields[:3], T.StructField("previous_total", T.LongType()), ALERT_TOTALS.fields[3]])
+
+# Which landed line each accepted call came from.
+CALL_ORIGINS = T.StructType([T.StructField("call_id", T.LongType()), *schemas.EXTRACT_LINES.fields[:3]])
+
 # Appended tables keep every committed load; snapshot tables show the latest one.
 APPEND_TABLES = {
     "staff": schemas.STAFF,
@@ -58,9 +73,13 @@ APPEND_TABLES = {
     "staff_quarantine": schemas.QUARANTINE,
     "calls_quarantine": schemas.QUARANTINE,
     "load_report": LOAD_REPORT,
+    "score_changes": SCORE_CHANGES,
+    "call_origins": CALL_ORIGINS,
+    "exposure_alerts": ALERTS,
 }
 SNAPSHOT_TABLES = {
     "trauma_score": schemas.TRAUMA_SCORE,
+    "alert_totals": ALERT_TOTALS,
 }
 
 
@@ -113,10 +132,14 @@ class Warehouse:
             self.spark.createDataFrame([], COMMITS).write.mode("append").json(self.path("_commits"))
 
     # writes
-    def stage(self, name: str, df: DataFrame, load_id: str, attempt: str) -> None:
-        """Writes ``df`` as the attempt's rows of table ``name``; invisible until committed."""
+    def stage(self, name: str, df: DataFrame, load_id: str | None, attempt: str) -> None:
+        """Writes ``df`` as the attempt's rows of table ``name``; invisible until committed.
+
+        Without a ``load_id`` the rows name their loads themselves, in a column of that name.
+        """
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(name).fields]
-        (df.select(*cols, F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt"))
+        load = F.col("load_id") if load_id is None else F.lit(load_id).alias("load_id")
+        (df.select(*cols, load, F.lit(attempt).alias("attempt"))
          .write.mode("append").partitionBy(*PARTITIONS).parquet(self.path(name)))
 
     def commit(self, load_id: str, attempt: str, tables: Iterable[str], basis: str | None = None) -> None:
@@ -124,10 +147,12 @@ class Warehouse:
 
         ``basis`` optionally says what a snapshot was computed from.
         """
-        number = (self.commits().agg(F.max("number")).first()[0] or 0) + 1
-        row = (load_id, attempt, sorted(set(tables)), dt.datetime.now(), number, basis)
-        frame = self.spark.createDataFrame([row], COMMITS)
-        frame.coalesce(1).write.mode("append").json(self.path("_commits"))
+        number = F.coalesce(F.max("number"), F.lit(0)) + 1
+        values = {"load_id": load_id, "attempt": attempt, "tables": F.array(*map(F.lit, sorted(set(tables)))),
+                  "committed_at": dt.datetime.now(), "number": F.col("number"), "basis": basis}
+        (self.commits().agg(number.alias("number"))
+         .select(*[F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in COMMITS])
+         .coalesce(1).write.mode("append").json(self.path("_commits")))
 
     # reads
     def commits(self) -> DataFrame:
@@ -136,20 +161,15 @@ class Warehouse:
     def is_committed(self, load_id: str) -> bool:
         return not self.commits().filter(F.col("load_id") == load_id).isEmpty()
 
+    def committed(self, prefix: str) -> set[str]:
+        """The committed loads whose IDs begin with ``prefix``."""
+        return {row.load_id for row in self.commits().filter(F.col("load_id").startswith(prefix)).select("load_id").collect()}
+
     def _visible(self, name: str) -> DataFrame:
         """The commits that make rows of ``name`` visible."""
         found = self.commits().filter(F.array_contains("tables", name))
         return found.orderBy(F.desc("number")).limit(1) if name in self.snapshot_tables else found
 
-    def contents(self, name: str, besides: str = "") -> str:
-        """A digest of the commits behind table ``name``, leaving out the load ``besides``.
-
-        Equal digests mean equal contents.
-        """
-        count, marks = self._visible(name).filter(F.col("load_id") != besides).agg(
-            F.count("*"), F.bit_xor(F.xxhash64("load_id", "attempt"))).first()
-        return f"{count}/{marks}"
-
     def newest(self, name: str) -> Row | None:
         """The commit of snapshot table ``name``'s newest version."""
         return self._visible(name).first()
@@ -170,17 +190,26 @@ class Warehouse:
         """The rows of table ``name`` committed by load ``load_id``."""
         return self.read(name, lambda load: load == load_id)
 
-    def read_staged(self, name: str, load_id: str, attempt: str) -> DataFrame:
-        """The rows an attempt has staged in table ``name`` (committed or not)."""
+    def read_staged(self, name: str, attempt: str) -> DataFrame:
+        """The rows an attempt has staged in table ``name`` (committed or not), with their ``load_id``."""
+        data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        return data.filter(F.col("attempt") == attempt).drop("attempt")
+
+    def read_since(self, name: str, number: int) -> DataFrame:
+        """The rows of table ``name`` committed after the commit with this number."""
+        return self._rows(name, self._visible(name).filter(F.col("number") > number))
+
+    def read_numbered(self, name: str) -> DataFrame:
+        """The committed rows of table ``name``, each with the ``number`` of its commit."""
         data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        return data.filter((F.col("load_id") == load_id) & (F.col("attempt") == attempt)).drop(*PARTITIONS)
+        return data.join(self._visible(name).select(*PARTITIONS, "number"), list(PARTITIONS)).drop(*PARTITIONS)
 
-    def replace(self, name: str, df: DataFrame, load_id: str | None = None) -> str:
+    def replace(self, name: str, df: DataFrame, load_id: str | None = None, basis: str | None = None) -> str:
         """Stores ``df`` as the new complete version of snapshot table ``name``."""
         if name not in self.snapshot_tables:
             raise KeyError(f"{name} is not a snapshot table")
         load_id = load_id or f"{name}-{new_attempt()}"
         attempt = new_attempt()
         self.stage(name, df, load_id, attempt)
-        self.commit(load_id, attempt, [name])
+        self.commit(load_id, attempt, [name], basis)
         return load_id

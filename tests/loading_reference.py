@@ -81,3 +81,34 @@ def load(lines, fmt, stored_keys, roster=None):
 
 STAFF = STAFF_FORMAT
 CALLS = CALL_FORMAT
+
+
+def load_whole_files(lines, fmt, stored_keys, roster=None):
+    """Each file wholly or not at all: (new rows by key, report {delivery: (loaded, appended, bad, errors)})."""
+    files, new, report = {}, {}, {}
+    for r in sorted(lines, key=lambda r: (r["arrived_at"], r["file_name"], r["line_no"])):
+        files.setdefault((r["file_name"], r["arrived_at"]), []).extend([r] if r["line_no"] > 1 else [])
+    for delivery, rows in files.items():
+        first, bad = {}, []
+        for r in rows:
+            typed, errors = check(r, fmt, roster)
+            if not errors and first.setdefault(typed[fmt.key], typed) != typed:
+                errors = ["conflict"]
+            bad += [errors] if errors else []
+        added = {} if bad else {k: v for k, v in first.items() if k not in stored_keys and k not in new}
+        new.update(added)
+        report[delivery] = (not bad, len(added), len(bad), sorted({e for errors in bad for e in errors}))
+    return new, report
+
+
+def retry(waiting, stored, fmt, roster):
+    """Accepted rows by key, and what stays in quarantine, after judging waiting lines again."""
+    accepted, stays = {}, {}
+    for r in sorted(waiting, key=lambda r: (r["arrived_at"], r["file_name"], r["line_no"])):
+        typed, errors = check(r, fmt, roster)
+        if not errors:
+            known = stored.get(typed[fmt.key]) or accepted.setdefault(typed[fmt.key], typed)
+            errors = [] if known == typed else ["conflict"]
+        if errors:
+            stays[r["file_name"], r["arrived_at"], r["line_no"]] = errors
+    return accepted, stays

@@ -23,7 +23,7 @@ def test_uncommitted_attempts_stay_invisible(spark, scratch):
     warehouse.commit("first", "retry", ["staff"])
     assert warehouse.read("staff").count() == staff.count()
     assert warehouse.read_load("staff", "first").count() == staff.count()
-    assert warehouse.read_staged("staff", "first", "crashed").count() == staff.count()
+    assert warehouse.read_staged("staff", "crashed").count() == staff.count()
     assert warehouse.is_committed("first") and not warehouse.is_committed("second")
 
 
@@ -55,13 +55,16 @@ def test_appends_accumulate(spark, scratch):
     warehouse.create_tables()
     calls = golden.calls(spark)
     for load in ("a", "b"):
-        before = warehouse.contents("calls")
+        before = warehouse.read("calls").count()
         attempt = new_attempt()
         warehouse.stage("calls", calls, load, attempt)
         warehouse.commit(load, attempt, ["calls"])
-        assert warehouse.contents("calls") != before == warehouse.contents("calls", besides=load)
+        assert warehouse.read_load("calls", load).count() == calls.count()
+        assert warehouse.read("calls").count() == before + calls.count()
     assert warehouse.read("calls").count() == 2 * calls.count()
     assert warehouse.read("calls", loads=lambda load: load == "b").count() == calls.count()
+    assert warehouse.read_since("calls", 1).count() == calls.count()
+    assert warehouse.committed("") == {"a", "b"} and warehouse.committed("b") == {"b"}
 
 
 def test_create_tables_keeps_existing_rows(spark, scratch):
