@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +15,7 @@ from crewscore.loading.extracts import CALL_FORMAT, STAFF_FORMAT, ExtractFormat
 
 # Text formats of the dispatch and roster systems.
 DATE_FORMAT = "yyyy-MM-dd"
+EXTRACT_LIST = "_extracts"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
@@ -54,16 +58,41 @@ def extract_text(df: DataFrame, fmt: ExtractFormat) -> DataFrame:
     return df.select(*[as_text(c, types[c]).alias(c) for c in fmt.header])
 
 
-def write_extract(df: DataFrame, fmt: ExtractFormat, path: str) -> None:
-    """Writes a folder of CSV files, each starting with the header line.
+def write_extract(df: DataFrame, fmt: ExtractFormat, folder: str) -> str:
+    """Writes the table as headed CSV files into ``folder``, in place of an earlier extract there.
+
+    A value holding a comma, quote or line break is quoted with inner quotes doubled; nothing
+    else is quoted, spaces and case are kept, null is the empty field.
 
-    A value holding a comma or quote is quoted with inner quotes doubled; nothing
-    else is quoted, spaces and case are kept, null is the empty field.  The
-    folder must not exist yet: an export never removes earlier files.
+    Every extract has a subfolder of its own, which the folder's list names once it is complete:
+    ``current_extract`` always finds a whole one.  Nothing is removed, neither other files nor the
+    extracts that this one replaces.  Returns the subfolder.
     """
+    spark = df.sparkSession
+    path = f"{folder.rstrip('/')}/{fmt.kind}-{uuid.uuid4().hex}"
     (extract_text(df, fmt).write.mode("errorifexists")
      .csv(path, header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
           ignoreTrailingWhiteSpace=False, emptyValue="", encoding="UTF-8"))
+    number = F.coalesce(F.max("number"), F.lit(0)) + 1
+    (_extracts(spark, folder).agg(number.alias("number"))
+     .select(F.lit(fmt.kind).alias("kind"), F.lit(path.rsplit("/", 1)[1]).alias("name"), "number")
+     .coalesce(1).write.mode("append").json(f"{folder.rstrip('/')}/{EXTRACT_LIST}"))
+    return path
+
+
+def _extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's list of complete extracts; empty before the first."""
+    schema = "kind string, name string, number long"
+    try:
+        return spark.read.schema(schema).json(f"{folder.rstrip('/')}/{EXTRACT_LIST}")
+    except AnalysisException:
+        return spark.range(0).select(F.lit("").alias("kind"), F.lit("").alias("name"), F.col("id").alias("number"))
+
+
+def current_extract(spark: SparkSession, fmt: ExtractFormat, folder: str) -> str | None:
+    """The subfolder that holds the folder's newest complete extract of this kind."""
+    newest = _extracts(spark, folder).filter(F.col("kind") == fmt.kind).agg(F.max_by("name", "number")).first()[0]
+    return newest and f"{folder.rstrip('/')}/{newest}"
 
 
 def data_lines(df: DataFrame, fmt: ExtractFormat) -> DataFrame:

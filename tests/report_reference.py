@@ -128,6 +128,16 @@ class Service:
                         found[call[seat]].add(call["call_id"])
         return list({(len(calls), *self.names[medic]) for medic, calls in found.items()})
 
+    def aged(self):
+        return [(call, age(call["date_of_birth"], AS_OF)) for call in self.calls]
+
+    def acute_calls(self):
+        columns = ("attending_paramedic_id", "paramedic_2_id")
+        return [(call["call_id"], call["date_of_call"], call["ctas"], call["problem_code"], years,
+                 *[call[seat] for seat in columns],
+                 *[name for seat in columns for name in self.names.get(call[seat], (None, None))])
+                for call, years in self.aged() if years is not None and years < 18 and call["ctas"] < 3]
+
     def streaks(self):
         months = defaultdict(set)
         for person, category, month in self.monthly():
@@ -162,6 +172,11 @@ class Service:
             return [(*own, calls, people[own]) for own, calls in self.distinct(key).items()]
 
         return {
+            "patient_ages": lambda: [(*call.values(), years, call["date_of_call"].date()) for call, years in self.aged()],
+            "call_categories": lambda: list({
+                (call["call_id"], category, call["date_of_call"].date(), call["problem_code"], call["ctas"])
+                for call, years in self.aged() for category in categories(call, years)}),
+            "acute_pediatric_calls": self.acute_calls,
             "all_exposures": lambda: self.rows(), "monthly_exposures": lambda: self.rows(),
             "medical_exposures": lambda: self.rows("medical", True),
             "all_exposures_corrected": lambda: self.rows("corrected"),

@@ -1,5 +1,6 @@
 """CSV export round trips, the strict roster read, and splitting landed lines."""
 
+import csv
 import datetime as dt
 import os
 
@@ -22,30 +23,49 @@ def _as_lines(df, fmt):
     return header.unionByName(data)
 
 
-def test_call_export_reads_back_as_the_table(spark, sf001, scratch):
+def _written(spark, fmt, folder):
+    """The current extract's records, as any CSV reader sees them; every file has its header."""
+    path, records = csv_export.current_extract(spark, fmt, folder), []
+    for name in sorted(os.listdir(path)):
+        if name.startswith("part-"):
+            with open(os.path.join(path, name), encoding="utf-8", newline="") as file:
+                header, *rows = csv.reader(file)
+            assert tuple(header) == fmt.header
+            records += rows
+    return records
+
+
+def test_written_calls_read_back_as_the_table(spark, sf001, scratch):
     calls = tables.calls(spark, sf001)
-    lines = csv_export.export_calls(calls, os.path.join(scratch, "calls"))
-    assert lines.count() == calls.count()
+    lines = csv_export.export_calls(calls, scratch)
+    assert sorted(_written(spark, CALL_FORMAT, scratch)) == sorted(next(csv.reader([r.line])) for r in lines.collect())
     back = typed_lines(_as_lines(lines, CALL_FORMAT), CALL_FORMAT).select(*CALL_FORMAT.columns)
     assert back.exceptAll(calls).count() == 0 and calls.exceptAll(back).count() == 0
-    headers = spark.read.text(os.path.join(scratch, "calls")).filter(
-        F.col("value") == ",".join(schemas.CALL_HEADER)).count()
-    files = len([f for f in os.listdir(os.path.join(scratch, "calls")) if f.endswith(".csv")])
-    assert headers == files
 
 
-def test_staff_export_reads_back_as_the_table(spark, sf001, scratch):
+def test_written_roster_reads_back_as_the_table(spark, sf001, scratch):
     staff = tables.staff(spark, sf001)
-    lines = csv_export.export_staff(staff, os.path.join(scratch, "staff"))
-    back = typed_lines(_as_lines(lines, STAFF_FORMAT), STAFF_FORMAT).select(*STAFF_FORMAT.columns)
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, staff.collect()))
-
-
-def test_export_refuses_an_existing_folder(spark, sf0001, scratch):
-    staff = tables.staff(spark, sf0001)
-    csv_export.export_staff(staff, os.path.join(scratch, "once"))
-    with pytest.raises(Exception):
-        csv_export.export_staff(staff, os.path.join(scratch, "once"))
+    csv_export.export_staff(staff, scratch)
+    plain = [["" if value is None else str(value) for value in row]
+             for row in staff.select(*STAFF_FORMAT.header).collect()]
+    assert sorted(_written(spark, STAFF_FORMAT, scratch)) == sorted(plain)
+
+
+def test_a_second_extract_replaces_the_first_and_no_other_file(spark, scratch):
+    other = os.path.join(scratch, "notes.csv")
+    with open(other, "w", encoding="utf-8") as file:
+        file.write("kept")
+    assert csv_export.current_extract(spark, STAFF_FORMAT, scratch) is None
+    row = lambda number: spark.createDataFrame([(number, "Le\re", 'A "B", n\nn', "PCP", None, 1)], schemas.STAFF)
+    for number in (1, 2):
+        csv_export.export_staff(row(number), scratch)
+        assert _written(spark, STAFF_FORMAT, scratch) == [["Le\re", 'A "B", n\nn', str(number), "PCP", "", "1"]]
+    csv_export.data_lines(row(3), STAFF_FORMAT).write.text(os.path.join(scratch, "staff-broken-off"))
+    assert _written(spark, STAFF_FORMAT, scratch)[0][2] == "2"
+    csv_export.export_staff(row(3).limit(0), scratch)
+    assert _written(spark, STAFF_FORMAT, scratch) == []
+    with open(other, encoding="utf-8") as file:
+        assert file.read() == "kept"
 
 
 def test_export_formats(spark, scratch):

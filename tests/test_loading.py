@@ -11,7 +11,9 @@ from crewscore import schemas
 from crewscore.loading import loader
 from crewscore.loading.extracts import CALL_FORMAT, cast_lines
 from crewscore.sources import tables
+from crewscore.sources.csv_drops import csv_lines
 from crewscore.sources.warehouse import Warehouse, new_attempt
+from crewscore.streaming import ingest
 from tests import golden
 from tests import loading_reference as ref
 
@@ -224,3 +226,22 @@ def test_csv_files_load_as_they_land(spark, tmp_path_factory):
     assert [r.line_no for r in warehouse.read("calls_quarantine").collect()] == [3]
     assert warehouse.read("staff").filter("moh_id = 19555").count() == 1
     assert loader.load_csv_folder(warehouse, str(folder)).count() == 0
+
+
+def test_folder_load_names_the_accepted_line_and_its_stream_leaves_rosters_alone(spark, tmp_path):
+    """The rejected line 2 has the same typed values as the accepted line 3."""
+    files = {"staff_list_a.csv": ["header", "Lee,Ann,7,PCP,1,1"],
+             "call_list_a.csv": ["header", "5,,,2024-12-01T10:00:00,1.0,1,four,,7,,", "5,,,2024-12-01T10:00:00,1.0,1,,,7,,"]}
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    for name, rows in files.items():
+        (folder / name).write_text("\r\n".join(rows), encoding="utf-8")
+    warehouse = Warehouse(spark, str(tmp_path / "batch"))
+    assert [(r.call_id, r.file_name, r.line_no) for r in loader.load_csv_folder(warehouse, str(folder)).collect()] == [
+        (5, "call_list_a.csv", 3)]
+
+    streamed = Warehouse(spark, str(tmp_path / "stream"))
+    loader.load_staff(streamed, csv_lines(spark, str(folder), "staff_list*.csv"))
+    ingest.ingest_calls(spark, streamed, str(folder), str(tmp_path / "progress"), file_format="csv").awaitTermination()
+    for name in ("staff", "calls", "staff_quarantine", "calls_quarantine"):
+        assert sorted(map(repr, streamed.read(name).collect())) == sorted(map(repr, warehouse.read(name).collect()))
