@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from crewscore import schemas
-from crewscore.loading import extracts
+from crewscore.loading import conflicts, extracts
 from crewscore.plans import (comparisons, exposures, integrity, pediatric, reports, rules, scores,
                              stations, synthetic, trends)
 from crewscore.session import fresh_folder
@@ -286,3 +286,10 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exposure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People exposed in a category in each of the last three or more months."""
     return trends.exposure_streaks(_counts(spark, tables_dir), min_months=3)
+
+
+def stored_value_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored roster and call values that the newest landed line contradicts."""
+    calls, staff = _inputs(spark, tables_dir)
+    return conflicts.stored_value_conflicts(staff, calls, tables.staff_lines(spark, tables_dir),
+                                            tables.call_lines(spark, tables_dir))

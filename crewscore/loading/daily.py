@@ -62,3 +62,13 @@ def crew_debriefs(warehouse: Warehouse, staff_lines: DataFrame, call_lines: Data
     return seated.groupBy("call_id", "date_of_call").agg(
         F.array_sort(F.collect_set("category")).alias("categories"),
         F.array_sort(F.collect_set(F.struct("medic_id", "last_name", "first_name"))).alias("crew"))
+
+
+def load_by_month(warehouse: Warehouse, staff_lines: DataFrame, call_lines: DataFrame) -> DataFrame:
+    """Loads the landed lines and returns, per calendar month, the stored calls and those just added.
+
+    A late call joins its own month; the other months' files stay as they are.
+    """
+    load_id = load_all(warehouse, staff_lines, call_lines).load_id
+    return warehouse.calls_by_month().groupBy("call_month").agg(
+        F.count("*").alias("stored_rows"), F.count_if(F.col("load_id") == load_id).alias("added_rows"))

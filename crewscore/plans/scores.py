@@ -69,20 +69,27 @@ def window_counts(calls: DataFrame, staff: DataFrame, as_of: str | dt.date, mont
     """``monthly_counts`` of the last ``months`` + 1 calendar months with their calls only.
 
     The window ends at the latest month with any exposure.  That month is found once, among the
-    last year's calls if they hold one, and the window's first day then bounds the scan of the
-    calls, so older files and row groups are never read.
+    newest month's calls or else the last year's if they hold one, and the window's first day then
+    bounds the scan of the calls.  Calls stored by month bring their partition column
+    ``call_month``, and older files are then never read; otherwise only the row groups'
+    statistics can spare them.
     """
     if not 1 <= months <= 12:
         raise ValueError("months must be between 1 and 12")
-    newest = calls.agg(F.max("date_of_call")).first()[0]
+    by_month = "call_month" in calls.columns
+
+    def since(day: dt.datetime) -> DataFrame:
+        recent = calls.filter(F.col("date_of_call") >= F.lit(day).cast("timestamp_ntz"))
+        return recent.filter(F.col("call_month") >= F.lit(day.date().replace(day=1))) if by_month else recent
+
+    newest = calls.agg(F.max("call_month" if by_month else "date_of_call")).first()[0]
     latest = None
-    for since in (newest and newest - dt.timedelta(days=366), dt.datetime.min):
-        if latest is None and since is not None:
-            recent = calls.filter(F.col("date_of_call") >= F.lit(since).cast("timestamp_ntz"))
-            latest = all_exposures(recent, staff, as_of).agg(F.max(month_start("call_date"))).first()[0]
+    starts = [] if newest is None else [dt.datetime(newest.year - back, newest.month, 1) for back in (0, 1)]
+    for day in (*starts, dt.datetime.min):
+        if latest is None:
+            latest = all_exposures(since(day), staff, as_of).agg(F.max(month_start("call_date"))).first()[0]
     if latest is None:
         return monthly_counts(all_exposures(calls.limit(0), staff, as_of), by_id)
     month = latest.year * 12 + latest.month - 1 - months
     first = dt.datetime(month // 12, month % 12 + 1, 1)
-    inside = calls.filter(F.col("date_of_call") >= F.lit(first).cast("timestamp_ntz"))
-    return monthly_counts(all_exposures(inside, staff, as_of), by_id)
+    return monthly_counts(all_exposures(since(first), staff, as_of), by_id)

@@ -1,7 +1,7 @@
 """A folder of Parquet tables whose writes become visible only when committed.
 
 Each load writes its rows into partitions ``load_id=<load>/attempt=<uuid>`` of
-the tables it touches, then appends one commit record naming the load, the
+the tables it touches, its calls also by the month of the call, then appends one commit record naming the load, the
 attempt and the tables.  Readers see only committed attempts, so
 
 * a load that fails half way leaves nothing visible, and its retry writes a new
@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewscore import schemas
+from crewscore.functions.dates import month_start
 
 PARTITIONS = ("load_id", "attempt")
+MONTH = "call_month"
 
 COMMITS = T.StructType([
     T.StructField("load_id", T.StringType()),
@@ -109,9 +111,15 @@ class Warehouse:
             return self.snapshot_tables[name]
         raise KeyError(f"unknown table {name}")
 
+    @staticmethod
+    def _month(name: str) -> list[str]:
+        """The partition by month, which only the calls have."""
+        return [MONTH] if name == "calls" else []
+
     def _stored_schema(self, name: str) -> T.StructType:
+        month = [T.StructField(column, T.DateType()) for column in self._month(name)]
         return T.StructType(self.schema(name).fields
-                            + [T.StructField(p, T.StringType()) for p in PARTITIONS])
+                            + [T.StructField(p, T.StringType()) for p in PARTITIONS] + month)
 
     # setup
     def _exists(self, path: str, schema: T.StructType, fmt: str) -> bool:
@@ -127,7 +135,7 @@ class Warehouse:
             schema = self._stored_schema(name)
             if not self._exists(self.path(name), schema, "parquet"):
                 (self.spark.createDataFrame([], schema).write.mode("append")
-                 .partitionBy(*PARTITIONS).parquet(self.path(name)))
+                 .partitionBy(*schema.names[len(self.schema(name)):]).parquet(self.path(name)))
         if not self._exists(self.path("_commits"), COMMITS, "json"):
             self.spark.createDataFrame([], COMMITS).write.mode("append").json(self.path("_commits"))
 
@@ -139,20 +147,30 @@ class Warehouse:
         """
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(name).fields]
         load = F.col("load_id") if load_id is None else F.lit(load_id).alias("load_id")
-        (df.select(*cols, load, F.lit(attempt).alias("attempt"))
-         .write.mode("append").partitionBy(*PARTITIONS).parquet(self.path(name)))
-
-    def commit(self, load_id: str, attempt: str, tables: Iterable[str], basis: str | None = None) -> None:
+        rows = df.select(*cols, load, F.lit(attempt).alias("attempt"))
+        partitions = list(PARTITIONS)
+        if name == "calls":
+            # Files of about equal size for each month, however many tasks the rows come from.
+            rows = rows.withColumn(MONTH, month_start("date_of_call")).hint("rebalance", MONTH)
+            partitions.append(MONTH)
+        rows.write.mode("append").partitionBy(*partitions).parquet(self.path(name))
+
+    def next_number(self) -> int:
+        """The number that the next commit gets."""
+        return (self.commits().agg(F.max("number")).first()[0] or 0) + 1
+
+    def commit(self, load_id: str, attempt: str, tables: Iterable[str], basis: str | None = None,
+               number: int | None = None) -> None:
         """Makes the attempt's staged rows of ``tables`` visible, all at once.
 
-        ``basis`` optionally says what a snapshot was computed from.
+        ``basis`` optionally says what a snapshot was computed from.  A writer of many commits in
+        a row may count their ``number`` on from the first.
         """
-        number = F.coalesce(F.max("number"), F.lit(0)) + 1
         values = {"load_id": load_id, "attempt": attempt, "tables": F.array(*map(F.lit, sorted(set(tables)))),
-                  "committed_at": dt.datetime.now(), "number": F.col("number"), "basis": basis}
-        (self.commits().agg(number.alias("number"))
+                  "committed_at": dt.datetime.now(), "number": number or self.next_number(), "basis": basis}
+        (self.spark.range(1, numPartitions=1)
          .select(*[F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in COMMITS])
-         .coalesce(1).write.mode("append").json(self.path("_commits")))
+         .write.mode("append").json(self.path("_commits")))
 
     # reads
     def commits(self) -> DataFrame:
@@ -176,7 +194,15 @@ class Warehouse:
 
     def _rows(self, name: str, keys: DataFrame) -> DataFrame:
         data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        return data.join(keys.select(*PARTITIONS), list(PARTITIONS), "left_semi").drop(*PARTITIONS)
+        return data.join(keys.select(*PARTITIONS), list(PARTITIONS), "left_semi").drop(*PARTITIONS, *self._month(name))
+
+    def calls_by_month(self) -> DataFrame:
+        """The committed calls with their ``call_month``, by which they are stored, and ``load_id``.
+
+        A filter on the month leaves the files of all other months unread.
+        """
+        data = self.spark.read.schema(self._stored_schema("calls")).parquet(self.path("calls"))
+        return data.join(self._visible("calls").select(*PARTITIONS), list(PARTITIONS), "left_semi").drop("attempt")
 
     def read(self, name: str, loads: Callable[[Column], Column] | None = None) -> DataFrame:
         """The committed contents of table ``name``.
@@ -193,7 +219,7 @@ class Warehouse:
     def read_staged(self, name: str, attempt: str) -> DataFrame:
         """The rows an attempt has staged in table ``name`` (committed or not), with their ``load_id``."""
         data = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        return data.filter(F.col("attempt") == attempt).drop("attempt")
+        return data.filter(F.col("attempt") == attempt).drop("attempt", *self._month(name))
 
     def read_since(self, name: str, number: int) -> DataFrame:
         """The rows of table ``name`` committed after the commit with this number."""

@@ -1,14 +1,15 @@
 """Whole-file loads, quarantine retries and the daily run, against plain statements of their rules."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from crewscore.loading import daily, loader, retry, whole_files
+from crewscore.loading import conflicts, daily, loader, retry, whole_files
 from crewscore.plans.exposures import all_exposures
 from crewscore.plans.reports import window_totals
-from crewscore.plans.scores import trauma_score
+from crewscore.plans.scores import trauma_score, window_counts
 from crewscore.sources import tables
 from tests import loading_reference as ref
 from tests.test_loading import as_dicts, seeded
@@ -123,3 +124,42 @@ def test_debriefs_list_new_calls_with_their_crews(spark, warehouse, landed):
         assert r.date_of_call == call.date_of_call and r.categories == sorted(categories[r.call_id])
         assert [tuple(medic) for medic in r.crew] == [(seat, *names[seat]) for seat in sorted(seats)]
     assert daily.crew_debriefs(warehouse, *landed, AS_OF).count() == 0
+
+
+def test_conflicts_list_what_the_newest_line_says(spark, warehouse, landed):
+    staff, calls = warehouse.read("staff"), warehouse.read("calls")
+    found = conflicts.stored_value_conflicts(staff, calls, *landed).collect()
+    roster = {r.moh_id for r in staff.collect()}
+    expected = set()
+    for name, frame, lines, fmt in (("paramedics", staff, landed[0], ref.STAFF), ("ambulance_calls", calls, landed[1], ref.CALLS)):
+        newest = {}
+        for line in sorted(as_dicts(lines.filter("line_no > 1")), key=lambda r: (r["arrived_at"], r["file_name"], r["line_no"])):
+            typed, errors = ref.check(line, fmt, roster if name == "ambulance_calls" else None)
+            if not errors:
+                newest[typed[fmt.key]] = typed, line
+        roster |= set(newest) if name == "paramedics" else set()
+        for row in as_dicts(frame):
+            typed, line = newest.get(row[fmt.key], (row, None))
+            expected |= {(name, row[fmt.key], column, row[column] is None, typed[column] is None, line["line_no"])
+                         for column in row if typed[column] != row[column]}
+    assert {(r.table_name, r.key_value, r.column_name, r.stored_value is None, r.sent_value is None, r.line_no)
+            for r in found} == expected
+    assert len(found) == len(expected) > 10
+    acuity = {r.call_id: str(r.ctas) for r in calls.collect()}
+    assert all(r.stored_value == acuity[r.key_value] != r.sent_value for r in found if r.column_name == "ctas")
+
+
+def test_calls_are_stored_by_month_and_windows_read_only_theirs(spark, warehouse, landed):
+    before = {r.call_month: r["count"] for r in warehouse.calls_by_month().groupBy("call_month").count().collect()}
+    months = {r.call_month: (r.stored_rows, r.added_rows) for r in daily.load_by_month(warehouse, *landed).collect()}
+    assert {month: stored - added for month, (stored, added) in months.items() if stored > added} == before
+    assert sum(added for _, added in months.values()) > 100
+    again = {r.call_month: (r.stored_rows, r.added_rows) for r in daily.load_by_month(warehouse, *landed).collect()}
+    assert again == {month: (stored, 0) for month, (stored, _) in months.items()}
+
+    stored, staff = warehouse.calls_by_month(), warehouse.read("staff")
+    score = trauma_score(all_exposures(warehouse.read("calls"), staff, AS_OF))
+    counts = window_counts(stored, staff, AS_OF, 3)
+    assert sorted(window_totals(counts, 3).collect()) == sorted(window_totals(score, 3).collect())
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*call_month#\d+ >= 2024-09-01", plan)
