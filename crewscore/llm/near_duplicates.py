@@ -2,11 +2,10 @@
 
 Every document is a set of shingle hashes in one global order, common ones last.  Two sets can
 only be similar enough if they share a shingle among the first few, so documents meet under
-those.  In each such group all members are first compared with the smallest ID; afterwards only
-members that are not yet in the same component are compared with each other, which loses no
-link between components and never pairs up a large group of copies.  Before any sets are
-fetched, small parity maps rule out most chance meetings: sets differ in at least as many
-shingles as their maps differ in bits.
+those.  Where they meet, small parity maps rule out most of them: sets differ in at least as many
+shingles as their maps differ in bits.  What is left is compared on the full sets, but only
+between documents that are not connected yet, and a few at a time: most links follow from those
+already found, so a large group of copies is never paired up.
 
 The sets to compare with a document arrive in order, which is a depth-first walk through their
 prefix tree: a set takes over the overlap counted so far for the beginning it shares with the
@@ -22,96 +21,148 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from crewscore.llm.components import connected_components
-from crewscore.llm.shared import checkpointed, stream_by
-from crewscore.llm.textbytes import as_binary, mix, shingle_hashes, text_slices, word_hashes
-
-#: A shingle in more documents than this is put last in the global order.
-COMMON_DOCUMENTS = 50
-#: Most shingles ordered by their frequency; the order affects speed only.
-COMMON_SHINGLES = 1 << 17
+from crewscore.llm.crowds import crowded, in_blocks, still_apart
+from crewscore.llm.shared import MarkedIds, checkpointed, stream_by
+from crewscore.llm.textbytes import as_binary, distinct_shingles, mix, text_slices
+
+#: Cells in which the documents of each shingle are counted; the order affects speed only.
+CELL_BITS = 21
+#: Rows in which a task sends its counts.
+CELL_SLICES = 64
 #: Comparisons with one document that a task makes; more are dealt among tasks.
 TASK_COMPARISONS = 10_000
-#: Bits for each shingle in a set's parity map, before rounding up to a power of two.
-MAP_BITS = 4
-#: Buckets of document IDs by which scans leave out sets that no comparison needs.
-ID_BUCKETS = 1 << 20
+#: Bits of a set's parity map.
+MAP_BITS = 2048
+#: Shingles of a group whose maps one task compares; more are dealt among tasks.
+BLOCK_SHINGLES = 2_000_000
 
 _NULL_ID = -(1 << 63)
 
 
-def _sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles and their document numbers, by document."""
-    shingles, owner = shingle_hashes(*word_hashes(data, offsets), words)
-    order = np.lexsort((shingles, owner))
-    shingles, owner = shingles[order], owner[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
-    return shingles[new], owner[new]
-
-
-def _parity_maps(shingles: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+def _parity_maps(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     """Packed bits for each document: which hash buckets hold an odd number of its shingles."""
-    bits = 1 << np.ceil(np.log2(np.maximum(sizes * MAP_BITS, 64))).astype(np.int64)
-    ends = np.cumsum(bits)
-    own = bits[owner]
-    places, counts = np.unique((ends - bits)[owner] + (shingles & (own - 1).astype(np.uint64)).astype(np.int64),
-                               return_counts=True)
-    places = places[counts % 2 == 1]
-    maps = np.zeros(bits.sum() // 8, np.uint8)
-    np.bitwise_or.at(maps, places // 8, (1 << places % 8).astype(np.uint8))
-    return np.split(maps, ends[:-1] // 8)
+    places = owner * MAP_BITS + (shingles % np.uint64(MAP_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=count * MAP_BITS) % 2).astype(np.uint8).reshape(-1, MAP_BITS), axis=1)
+
 
+def _most_apart(shingles: np.ndarray) -> np.ndarray:
+    """Bits in which the maps of sets that differ in so many shingles differ at most.
 
-def _bits_apart(left: bytes, right: bytes) -> int:
-    """Bits in which two parity maps differ; the longer one is folded to the other's length."""
-    short, long = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
-    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
-    return int(np.bitwise_count(folded ^ short).sum(dtype=np.int64))
+    Never more than the shingles; maps of very long sets fill up and stay below their expected
+    number plus six standard deviations.
+    """
+    expected = MAP_BITS * -np.expm1(-2 * shingles / MAP_BITS) / 2
+    return np.minimum(shingles, expected + 6 * np.sqrt(expected) + 1)
 
 
 class _Order:
-    """The global order of shingles: common ones last, the most common at the end."""
+    """The global order of shingles: by about how many documents hold them, rare ones first."""
 
-    def __init__(self, common: list[int]) -> None:
-        """``common`` has the common shingles, least common first."""
-        values = np.array(common, np.int64).view(np.uint64)
-        self.ranks = np.argsort(values).astype(np.int64) + 1
-        self.values = np.sort(values)
+    def __init__(self, counts: np.ndarray) -> None:
+        # What a cell holds beyond its share of all shingles is due to common ones.
+        share = counts.mean()
+        beyond = counts - share
+        self.ranks = np.where(beyond > 4 * np.sqrt(share) + 1, np.log2(np.maximum(beyond, 1)) + 1, 0).astype(np.uint8)
 
     def sort(self, shingles: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """The shingles, sorted by document and then in the global order."""
-        rank = np.zeros(len(shingles), np.int64)
-        if len(self.values):
-            at = np.minimum(np.searchsorted(self.values, shingles), len(self.values) - 1)
-            rank = np.where(self.values[at] == shingles, self.ranks[at], 0)
-        return shingles[np.lexsort((shingles, rank, owner))]
+        return shingles[np.lexsort((shingles, self.ranks[_cells(shingles)], owner))]
 
 
-def _common(texts: DataFrame, words: int) -> list[int]:
-    """Shingles that many documents hold, as far as they repeat within a chunk; least common first."""
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
 
-        def frequent() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts > 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+def _counts(texts: DataFrame, words: int) -> np.ndarray:
+    """Documents that hold a shingle of each cell: a table of fixed size, added up over all tasks."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("text")):
-                held.append(_sets(data, offsets, words)[0])
-                size += len(held[-1])
-                if size > 1 << 22:
-                    yield frequent()
-                    held, size = [], 0
-        if held:
-            yield frequent()
+                own += np.bincount(_cells(distinct_shingles(data, offsets, words)[0]), minlength=len(own))
+        parts = np.split(np.minimum(own, 255).astype(np.uint8), CELL_SLICES)
+        yield pa.RecordBatch.from_arrays([pa.array(range(CELL_SLICES), pa.int32()), as_binary(parts)], ["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
+                sums[number] = sums.get(number, 0) + np.frombuffer(counts, np.uint8).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), as_binary(list(sums.values()))], ["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    rows = texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
+    found = {row["slice"]: np.frombuffer(row["counts"], np.uint32) for row in rows}
+    return np.concatenate([found.get(number, np.zeros((1 << CELL_BITS) // CELL_SLICES, np.uint32))
+                           for number in range(CELL_SLICES)])
+
+
+class _Meeting:
+    """Documents that meet in one task, and which of them are, or may be, connected."""
+
+    def __init__(self, min_percent: int, width: int) -> None:
+        self.min_percent, self.width, self.size = min_percent, width, 0
+        self.ids, self.components, self.lengths = (np.zeros(16, np.int64) for _ in range(3))
+        self.maps = np.zeros((16, MAP_BITS // 64), np.uint64)
+        self.merged: dict[int, int] = {}
+
+    def _component(self, own: int) -> int:
+        while own in self.merged:
+            own = self.merged[own]
+        return own
+
+    def pairs(self, number: int, component: int, length: int, bits: bytes, refuted: list[int]) -> Iterator[tuple[int, int]]:
+        """Pairs with documents of other components that may be links: a few for each component."""
+        bits, component, held = np.frombuffer(bits, np.uint64), self._component(component), slice(0, self.size)
+        smaller, larger = np.minimum(self.lengths[held], length), np.maximum(self.lengths[held], length)
+        near = np.flatnonzero((self.components[held] != component) & (100 * smaller >= self.min_percent * larger))
+        sizes = self.lengths[near] + length
+        apart = np.bitwise_count(self.maps[near] ^ bits).sum(1)
+        near = near[apart <= _most_apart(sizes - 2 * _least_overlap(sizes, self.min_percent))]
+        if refuted:
+            near = near[~np.isin(self.ids[near], refuted)]
+        for other in np.unique(self.components[near]).tolist():
+            for at in near[self.components[near] == other][:self.width]:
+                yield min(number, int(self.ids[at])), max(number, int(self.ids[at]))
+        if self.width > 1:
+            return  # what looked alike has turned out to differ, so no pair stands for others
+        for other in {self._component(own) for own in self.components[near].tolist()} - {component}:
+            low, high = sorted((component, other))
+            self.merged[high] = component = low
+            self.components[held][self.components[held] == high] = low
+
+    def hold(self, number: int, component: int, length: int, bits: bytes) -> None:
+        if self.size == len(self.ids):
+            self.ids, self.components, self.lengths, self.maps = (
+                np.concatenate([old, np.zeros_like(old)]) for old in (self.ids, self.components, self.lengths, self.maps))
+        at, self.size = self.size, self.size + 1
+        self.ids[at], self.components[at], self.lengths[at] = number, self._component(component), length
+        self.maps[at] = np.frombuffer(bits, np.uint64)
+
+
+def _candidates(rows: DataFrame, maps: DataFrame, refuted: DataFrame, min_percent: int, width: int) -> DataFrame:
+    """Distinct pairs (a, b) that may be links between components, enough to connect all that can be."""
+    group = ["key", "part", "other"]
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, meeting = None, None
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            for *place, number, component, held, length, bits, past in zip(*(column.to_pylist() for column in batch)):
+                if place != own:
+                    own, meeting = place, _Meeting(min_percent, width)
+                found.extend(meeting.pairs(number, component, length, bits, past or []))
+                if held:
+                    meeting.hold(number, component, length, bits)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], ["a", "b"])
 
-    rows = (texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .filter(F.col("n") > COMMON_DOCUMENTS).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).collect())
-    return [row["shingle"] for row in reversed(rows)]
+    past = (refuted.unionByName(refuted.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .groupBy(F.col("a").alias("id")).agg(F.collect_list("b").alias("past")))
+    return checkpointed(rows.join(maps, "id").join(past, "id", "left")
+                        .select(*group, "id", "component", "held", "n", "map", "past").repartition(*group)
+                        .sortWithinPartitions(*group, F.desc("held"), "id").mapInArrow(meet, "a long, b long").distinct())
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80,
@@ -126,12 +177,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
     """
     texts = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NULL_ID)).alias("id"),
                              F.col(text_column).alias("text"))
-    order = texts.sparkSession.sparkContext.broadcast(_Order(_common(texts, shingle_words)))
+    order = texts.sparkSession.sparkContext.broadcast(_Order(_counts(texts, shingle_words)))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, data, offsets in text_slices(batch.column("text")):
-                shingles, owner = _sets(data, offsets, shingle_words)
+                shingles, owner = distinct_shingles(data, offsets, shingle_words)
                 size = np.bincount(owner, minlength=end - begin)
                 first = np.cumsum(size) - size
                 prefix = np.where(size > 0, size - (min_percent * size + 99) // 100 + 1, 0)
@@ -143,7 +194,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
                     [batch.column("id").slice(begin, end - begin), pa.array(size.astype(np.int32)),
                      pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
                      as_binary([ordered[a:a + n] for a, n in zip(first, prefix)]),
-                     as_binary(_parity_maps(shingles, owner, size))],
+                     as_binary(list(_parity_maps(shingles, owner, len(size))))],
                     ["id", "n", "high", "low", "prefix", "map"])
 
     sets = checkpointed(texts.mapInArrow(
@@ -163,39 +214,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: i
                      pa.array(np.repeat(part.column("n").to_numpy(), times))], ["key", "id", "n"])
 
     keys = classes.select("class", "n", "prefix").mapInArrow(explode, "key long, id long, n int")
-    hubs = (keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
-            .filter("hub < last").drop("last"))
-    groups = checkpointed(keys.join(hubs, "key"))
-
-    maps = classes.select("class", "n", "map")
-    alike = lambda left, right: f"100 * least({left}, {right}) >= {min_percent} * greatest({left}, {right})"
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column("a_n").to_numpy().astype(np.int64) + batch.column("b_n").to_numpy()
-            apart = np.array([_bits_apart(left, right) for left, right in zip(
-                batch.column("a_map").to_pylist(), batch.column("b_map").to_pylist())], np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array(apart <= sizes - 2 * _least_overlap(sizes, min_percent)))
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose sets are similar enough."""
-        side = lambda name: maps.select(F.col("class").alias(name), F.col("n").alias(f"{name}_n"),
-                                        F.col("map").alias(f"{name}_map"))
-        near = pairs.distinct().join(side("a"), "a").join(side("b"), "b").filter(alike("a_n", "b_n"))
-        return checkpointed(_verified(checkpointed(near.mapInArrow(possible, "a long, b long")), texts, order,
-                                      shingle_words, min_percent))
-
-    linked = links(groups.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")))
-    found = connected_components(linked)
-    own = groups.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    own = own.join(found.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
-    own = own.withColumn("hub_component", F.coalesce("hub_component", "hub"))
-    rest = own.filter("component != hub_component").select(
-        "key", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"))
-    others = (own.filter("id != hub").select("key", F.col("id").alias("b"), "n", "component")
-              .join(rest, "key").filter("component != a_component").filter(alike("n", "a_n"))
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    found = connected_components(linked.unionByName(links(others)))
+    members = crowded(keys, BLOCK_SHINGLES)
+    maps = classes.select(F.col("class").alias("id"), "n", "map")
+    links = refuted = texts.sparkSession.createDataFrame([], "a long, b long")
+    rows, width = in_blocks(members), 1
+    while True:
+        pairs = _candidates(rows, maps, refuted, min_percent, width)
+        if width > 1 and pairs.isEmpty():
+            break
+        linked = checkpointed(_verified(pairs, texts, order, shingle_words, min_percent))
+        links = links.unionByName(linked)
+        refuted = refuted.unionByName(pairs.join(linked, ["a", "b"], "left_anti"))
+        found = connected_components(links)
+        rows = checkpointed(still_apart(members, found, BLOCK_SHINGLES))
+        width *= 4
 
     classes = classes.select("high", "low", F.col("n").alias("set_n"), "class")
     sets = sets.drop("prefix", "map")
@@ -215,23 +247,19 @@ def _least_overlap(sizes, min_percent: int):
 def _verified(pairs: DataFrame, texts: DataFrame, order, words: int, min_percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))
-    marks = np.zeros(ID_BUCKETS, bool)
-    marks[[row[0] for row in ids.select(bucket.cast("int")).distinct().collect()]] = True
-    needed = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
+    needed = MarkedIds(ids)
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(needed.value).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[batch.column("bucket").to_numpy()]))
+            batch = needed.filter(batch)
             for begin, end, data, offsets in text_slices(batch.column("text")):
-                shingles, owner = _sets(data, offsets, words)
+                shingles, owner = distinct_shingles(data, offsets, words)
                 edges = np.searchsorted(owner, np.arange(1, end - begin))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(begin, end - begin),
                      as_binary(np.split(order.value.sort(shingles, owner), edges))], ["id", "grams"])
 
-    sets = checkpointed(texts.withColumn("bucket", bucket.cast("int")).mapInArrow(ordered, "id long, grams binary")
+    sets = checkpointed(needed.with_mark(texts).mapInArrow(ordered, "id long, grams binary")
                         .join(ids, "id").dropDuplicates(["id"]))
     tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / TASK_COMPARISONS).alias("tasks"))
     pairs = pairs.join(tasks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("replica"))

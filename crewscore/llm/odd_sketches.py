@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from crewscore.llm.components import connected_components
+from crewscore.llm.crowds import crowded, in_blocks, still_apart
 from crewscore.llm.shared import MarkedIds, checkpointed
 from crewscore.llm.textbytes import as_binary, distinct_shingles, mix, text_slices
 
@@ -200,11 +201,7 @@ def deduplicate(documents: DataFrame, shingle_words: int = 5, min_percent: int =
                      pa.array(np.repeat(part.column("n").to_numpy(), bands))], ["key", "id", "n"])
 
     keys = classes.select("class", "n", "keys").mapInArrow(explode, "key long, id long, n int")
-    crowds = (keys.groupBy("key").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"),
-                                      F.bit_xor(F.xxhash64("id")).alias("who"), F.sum(F.hash("id").cast("long")).alias("names"))
-              .filter("members > 1").groupBy("members", "shingles", "who", "names").agg(F.min("key").alias("key"))
-              .select("key", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("parts")))
-    members = checkpointed(keys.join(crowds, "key"))
+    members = crowded(keys, BLOCK_SHINGLES)
 
     needed = MarkedIds(members.select("id"))
 
@@ -222,13 +219,11 @@ def deduplicate(documents: DataFrame, shingle_words: int = 5, min_percent: int =
              .dropDuplicates(["id"]))
     compared = checkpointed(grams.join(classes.select(F.col("class").alias("id"), "sketch"), "id"))
 
-    block = lambda count, *salt: F.pmod(F.xxhash64("id", *salt), count).cast("int")
-    links = _links(members.select("key", block(F.col("parts"), "key").alias("part"), F.lit(0).alias("other"), "id",
-                                  F.col("id").alias("component"), F.lit(True).alias("held")), compared, min_percent)
+    links = _links(in_blocks(members), compared, min_percent)
     found = connected_components(links)
     large = members.filter("parts > 1")
     if not large.isEmpty():
-        links = links.unionByName(_links(_still_apart(large, found, block), compared, min_percent))
+        links = links.unionByName(_links(still_apart(large, found, BLOCK_SHINGLES), compared, min_percent))
         found = connected_components(links)
 
     classes = classes.select("high", "low", F.col("n").alias("set_n"), "class")
@@ -239,19 +234,3 @@ def deduplicate(documents: DataFrame, shingle_words: int = 5, min_percent: int =
     return (sets.join(classes, same, "left").join(found.withColumnRenamed("id", "class"), "class", "left")
             .select(shown(sets["id"]).alias(id_column), sets["n"].cast("long").alias("n_shingles"),
                     shown(component).alias("component_id"), (sets["id"] == component).alias("kept")))
-
-
-def _still_apart(large: DataFrame, found: DataFrame, block) -> DataFrame:
-    """Groups in which documents outside a band's largest component meet all of the band."""
-    own = large.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = own.groupBy("key", "component").agg(F.count("*").alias("members"))
-    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("main"))
-    own = checkpointed(own.join(main, "key"))
-    outside = own.filter("component != main")
-    blocks = outside.groupBy("key").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("others"))
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    held = outside.join(blocks, "key").select("key", every("parts").alias("part"), block(F.col("others")).alias("other"),
-                                              "id", "component", F.lit(True).alias("held"))
-    rest = own.join(blocks, "key").select("key", block(F.col("parts")).alias("part"), every("others").alias("other"),
-                                          "id", "component", F.lit(False).alias("held"))
-    return held.unionByName(rest)
