@@ -33,10 +33,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """With the smallest ID of each group of near duplicates (80 % of five-word sequences)."""
-    groups = near_duplicates(docs, shingle_words=5, min_percent=80)
-    copies = groups.filter(~F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """With one document of each group of near duplicates (80 % of five-word sequences).
+
+    Documents are told apart by their place in the table, as IDs may repeat or be missing.
+    """
+    place = free_name(docs, "place")
+    placed = docs.withColumn(place, F.monotonically_increasing_id())
+    groups = near_duplicates(placed, shingle_words=5, min_percent=80, id_column=place)
+    copies = groups.filter(F.col("component_id") != F.col(place)).select(place)
+    return placed.join(copies, place, "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
