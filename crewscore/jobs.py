@@ -11,6 +11,7 @@ window, the top ten (or top five distinct all-time totals), and
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from crewscore.loading import conflicts, extracts
 from crewscore.plans import (comparisons, exposures, integrity, pediatric, reports, rules, scores,
                              stations, synthetic, trends)
 from crewscore.session import fresh_folder
-from crewscore.sources import csv_export, tables
+from crewscore.sources import csv_export, sharing, tables
 
 AS_OF = dt.date(2025, 1, 1)
 MONTHS = 3
@@ -293,3 +294,13 @@ def stored_value_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls, staff = _inputs(spark, tables_dir)
     return conflicts.stored_value_conflicts(staff, calls, tables.staff_lines(spark, tables_dir),
                                             tables.call_lines(spark, tables_dir))
+
+
+def share_call_history(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Writes coded copies of the call history and roster into a new shared folder; returns the calls.
+
+    Without a ``secret`` every copy gets its own random one, and no two can be combined.
+    """
+    calls, staff = _inputs(spark, tables_dir)
+    folder = fresh_folder(spark, "shared-history")
+    return sharing.share_history(calls, staff, secret or secrets.token_hex(32), AS_OF, folder)[0]
