@@ -1,7 +1,9 @@
 """Scores documents as junk or toxic with classifiers that learn from weak labels.
 
 Several overlapping labellers vote on each document of a bounded, labelled sample: people's
-labels, word lists and simple measures of the text, each free to abstain.  Expectation
+labels, simple measures of the text, and words and word pairs that give toxic texts away, each
+free to abstain.  No word list is given: the telltale words come from the labels of the other half
+of the sample, so that a document's own label has no say in them.  Expectation
 maximisation estimates how often each labeller votes which way for either class, without knowing
 the truth, and so gives every document a posterior label.  These train a linear scorer over
 hashed byte sequences of 4 and 5 bytes, which also catches word forms that no list holds, and
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from crewscore.llm.shared import checkpointed
-from crewscore.llm.textbytes import IS_SPACE, LOWER, mix, text_slices, word_hashes
+from crewscore.llm.textbytes import IS_SPACE, LOWER, mix, shingle_hashes, text_slices, word_hashes
 
 #: Labelled documents that a classifier is fitted on, at most.
 SAMPLE_DOCUMENTS = 20_000
@@ -28,9 +30,12 @@ FEATURE_BITS = 20
 KEPT_FEATURES = 1000
 LEAST_ERRORS = 6.0
 
-#: Insults, for the labellers of toxic text.
-MILD_INSULTS = ("clown", "disgusting", "loser", "pathetic", "trash", "worthless")
-STRONG_INSULTS = ("idiot", "moron", "scum", "stupid")
+#: A telltale word is held by at least so many toxic texts, and by few others.
+LEAST_TOXIC = 3
+LEAST_TOXIC_SHARE = 0.8
+
+#: How often people's labels are expected to be right.
+PEOPLE_RIGHT = 0.98
 
 QUESTIONS = ("junk", "toxic")
 _SYMBOL = np.zeros(256, bool)
@@ -54,35 +59,72 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
                      np.bincount(word_owner[again], minlength=len(lengths)) / (n_words + 8)], axis=1)
 
 
-def _holds_any(data: np.ndarray, offsets: np.ndarray, listed: tuple[str, ...]) -> np.ndarray:
-    wanted, _ = word_hashes(*next(text_slices(pa.array([" ".join(listed)])))[2:])
+def _terms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and document numbers of all words, then of all pairs of words, without punctuation."""
     plain = np.where(_SYMBOL[data] | np.isin(data, list(b".,;:?\"'()")), ord(" "), data).astype(np.uint8)
     hashes, first = word_hashes(plain, offsets)
-    found = np.concatenate([[0], np.cumsum(np.isin(hashes, wanted))])
-    return found[first[1:]] > found[first[:-1]]
+    yield hashes, np.repeat(np.arange(len(first) - 1), np.diff(first))
+    yield shingle_hashes(hashes, first, 2)
+
 
+def _telltales(sample: DataFrame) -> list[list[np.ndarray]]:
+    """For either half of the sample, the words and the word pairs that give its toxic texts away."""
 
-def votes(data: np.ndarray, offsets: np.ndarray, labels: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves, toxic = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("half", "toxic"))
+            for begin, end, data, offsets in text_slices(batch.column("text")):
+                for kind, (terms, owner) in enumerate(_terms(data, offsets)):
+                    order = np.lexsort((terms, owner))
+                    terms, owner = terms[order], owner[order]
+                    new = np.ones(len(terms), bool)
+                    new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
+                    rows = begin + owner[new]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(halves[rows].astype(np.int32)), pa.array(np.full(len(rows), kind, np.int32)),
+                         pa.array(terms[new].view(np.int64)), pa.array(toxic[rows].astype(np.int64))], ["half", "kind", "term", "toxic"])
+
+    known = sample.filter("toxic is not null")
+    sizes = known.groupBy("half").agg(F.avg("toxic").alias("share"))
+    n, toxic, share = F.col("n"), F.col("toxic"), F.col("share")
+    beyond = (toxic - n * share) / F.sqrt(n * share * (1 - share))
+    found = (known.mapInArrow(count, "half int, kind int, term long, toxic long")
+             .groupBy("half", "kind", "term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+             .filter((toxic >= LEAST_TOXIC) & (toxic >= LEAST_TOXIC_SHARE * n))
+             .join(sizes, "half").filter((share < 1) & (beyond > LEAST_ERRORS)).select("half", "kind", "term").toArrow())
+    half, kind, term = (found.column(name).to_numpy() for name in ("half", "kind", "term"))
+    return [[term[(half == own) & (kind == each)].view(np.uint64) for each in (0, 1)] for own in (0, 1)]
+
+
+def votes(data: np.ndarray, offsets: np.ndarray, labels: dict[str, np.ndarray], half: np.ndarray,
+          telltales: list[list[np.ndarray]]) -> dict[str, np.ndarray]:
     """For each question an array of votes, a row for each document: 1 yes, 0 no, 2 abstains.
 
-    ``labels`` has people's answers, -1 where there is none.
+    ``labels`` has people's answers, -1 where there is none.  ``telltales`` has each half's words
+    and word pairs; a document is held against those of the half it is not in.
     """
     symbols, capitals, again = measures(data, offsets).T
     ternary = lambda values, low, high: np.where(values > high, 1, np.where(values < low, 0, 2))
     asked = {question: np.where(labels[question] < 0, 2, labels[question]) for question in QUESTIONS}
+    tells = []
+    for kind, (terms, owner) in enumerate(_terms(data, offsets)):
+        held = [np.isin(terms, own[kind]) for own in telltales]
+        given_away = np.bincount(owner[np.where(half[owner] == 0, held[1], held[0])], minlength=len(half)) > 0
+        tells.append(np.where(given_away, 1, 2))
     plain = (symbols < 0.05) & (capitals < 0.2) & (again < 0.1)
     return {
         "junk": np.stack([asked["junk"], ternary(symbols, 0, 0.25), ternary(capitals, 0, 0.5),
                           ternary(again, 0, 0.25), np.where(plain, 0, 2)], axis=1),
-        "toxic": np.stack([asked["toxic"], np.where(_holds_any(data, offsets, STRONG_INSULTS), 1, 2),
-                           np.where(_holds_any(data, offsets, MILD_INSULTS), 1, 2)], axis=1)}
+        "toxic": np.stack([asked["toxic"], *tells], axis=1)}
 
 
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability of yes for each vote pattern, by expectation maximisation.
 
     Every labeller has its own chances of voting yes and no for either class.  Abstaining says
-    nothing about a document: a word list is silent on texts in other languages.
+    nothing about a document: a text without a telltale word may still be toxic.
+    The first labeller, people, is expected to be right as often as PEOPLE_RIGHT; the votes shift
+    that, but cannot turn the classes round.
     """
     yes, no = (patterns == 1).sum(1), (patterns == 0).sum(1)
     belief = (yes + 0.1) / (yes + no + 0.2 + (yes + no == 0))
@@ -90,8 +132,11 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np
         odds = np.zeros(len(patterns))
         for side, weight in ((1, belief * counts), (-1, (1 - belief) * counts)):
             odds += side * np.log(weight.sum() + 0.01)
-            for labeller in patterns.T:
+            for number, labeller in enumerate(patterns.T):
                 chances = np.bincount(labeller, weight, 3) + 0.01
+                if number == 0:
+                    right = PEOPLE_RIGHT if side == 1 else 1 - PEOPLE_RIGHT
+                    chances += counts.sum() * np.array([1 - right, right, 0])
                 odds += side * np.where(labeller == 2, 0, np.log(chances / chances.sum())[labeller])
         belief = 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
     return belief
@@ -139,7 +184,8 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
 
     ``labels`` has people's labels: the document's ID, quality (0 is junk) and toxic (1 is
     toxic), either of them possibly missing.  At most about SAMPLE_DOCUMENTS labelled documents
-    are used, chosen by their IDs' hashes.  Without any labelled document nothing is scored
+    are used, chosen by their IDs' hashes.  A missing text counts as empty, and of several labels
+    for one ID any one counts.  Without any labelled document nothing is scored
     above 0.5.
     """
     known = labels.select(F.col(id_column).alias("id"), (1 - F.col("quality")).alias("junk"), "toxic")
@@ -147,7 +193,9 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     chosen = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << 20)) < int(share * (1 << 20))
     sample = checkpointed(
         documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        .filter(chosen("id")).join(known.filter(chosen("id")).dropDuplicates(["id"]), "id"))
+        .filter(chosen("id")).join(known.filter(chosen("id")).dropDuplicates(["id"]), "id")
+        .withColumn("half", F.pmod(F.xxhash64("id", F.lit("half")), F.lit(2)).cast("int")))
+    telltales = _telltales(sample)
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -155,7 +203,8 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
                      for question in QUESTIONS}
             for begin, end, data, offsets in text_slices(batch.column("text")):
                 labelled = {question: given[question][begin:end].astype(np.int64) for question in QUESTIONS}
-                yield data, offsets, votes(data, offsets, labelled)
+                half = batch.column("half").to_numpy()[begin:end]
+                yield data, offsets, votes(data, offsets, labelled, half, telltales)
 
     def count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, voted in each_slice(batches):
