@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
@@ -67,33 +68,45 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
     yield shingle_hashes(hashes, first, 2)
 
 
-def _telltales(sample: DataFrame) -> list[list[np.ndarray]]:
-    """For either half of the sample, the words and the word pairs that give its toxic texts away."""
+def _held_by(texts: DataFrame, wanted: list[np.ndarray] | None = None) -> pd.DataFrame:
+    """(half, kind, term, n): how many of the texts hold each word and word pair, or each ``wanted`` one."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            halves, toxic = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("half", "toxic"))
-            for begin, end, data, offsets in text_slices(batch.column("text")):
-                for kind, (terms, owner) in enumerate(_terms(data, offsets)):
-                    order = np.lexsort((terms, owner))
-                    terms, owner = terms[order], owner[order]
-                    new = np.ones(len(terms), bool)
-                    new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
-                    rows = begin + owner[new]
+            halves = batch.column("half").to_numpy()
+            for begin, _, data, offsets in text_slices(batch.column("text")):
+                for kind, (found, owner) in enumerate(_terms(data, offsets)):
+                    if wanted is not None:
+                        held = np.isin(found, wanted[kind])
+                        found, owner = found[held], owner[held]
+                    order = np.lexsort((found, owner))
+                    found, owner = found[order], owner[order]
+                    new = np.ones(len(found), bool)
+                    new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(halves[rows].astype(np.int32)), pa.array(np.full(len(rows), kind, np.int32)),
-                         pa.array(terms[new].view(np.int64)), pa.array(toxic[rows].astype(np.int64))], ["half", "kind", "term", "toxic"])
-
-    known = sample.filter("toxic is not null")
-    sizes = known.groupBy("half").agg(F.avg("toxic").alias("share"))
-    n, toxic, share = F.col("n"), F.col("toxic"), F.col("share")
-    beyond = (toxic - n * share) / F.sqrt(n * share * (1 - share))
-    found = (known.mapInArrow(count, "half int, kind int, term long, toxic long")
-             .groupBy("half", "kind", "term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-             .filter((toxic >= LEAST_TOXIC) & (toxic >= LEAST_TOXIC_SHARE * n))
-             .join(sizes, "half").filter((share < 1) & (beyond > LEAST_ERRORS)).select("half", "kind", "term").toArrow())
-    half, kind, term = (found.column(name).to_numpy() for name in ("half", "kind", "term"))
-    return [[term[(half == own) & (kind == each)].view(np.uint64) for each in (0, 1)] for own in (0, 1)]
+                        [pa.array(halves[begin + owner[new]]), pa.array(np.full(new.sum(), kind, np.int32)),
+                         pa.array(found[new].view(np.int64))], ["half", "kind", "term"])
+
+    counted = (texts.select("half", "text").mapInArrow(terms, "half int, kind int, term long")
+               .groupBy("half", "kind", "term").agg(F.count("*").alias("n")))
+    return (counted if wanted is not None else counted.filter(F.col("n") >= LEAST_TOXIC)).toArrow().to_pandas()
+
+
+def _telltales(sample: DataFrame) -> list[list[np.ndarray]]:
+    """For either half of the sample, the words and the word pairs that give its toxic texts away.
+
+    Other texts are only searched for what several toxic ones hold.
+    """
+    toxic = _held_by(sample.filter("toxic = 1"))
+    as_hashes = lambda rows: [rows.term[rows.kind == kind].unique().view(np.uint64) for kind in (0, 1)]
+    both = toxic.merge(_held_by(sample.filter("toxic = 0"), as_hashes(toxic)), "left", ["half", "kind", "term"],
+                       suffixes=("", "_clean")).fillna({"n_clean": 0})
+    shares = {row["half"]: row["share"] for row in sample.groupBy("half").agg(F.avg("toxic").alias("share")).collect()}
+    share, n = both.half.map(shares).astype(float), both.n + both.n_clean
+    # Where all texts are toxic, no word tells them from others.
+    beyond = (both.n - n * share) > LEAST_ERRORS * np.sqrt(n * share * (1 - share))
+    found = both[beyond & (both.n >= LEAST_TOXIC_SHARE * n)]
+    return [as_hashes(found[found.half == half]) for half in (0, 1)]
 
 
 def votes(data: np.ndarray, offsets: np.ndarray, labels: dict[str, np.ndarray], half: np.ndarray,
