@@ -5,8 +5,8 @@ largest document ID among them; counts are added up per task before the shuffle,
 a third of all documents is still one row per task.  Keys in at least ``min_documents`` are
 split into shards of bounded size, and each shard becomes a minimal perfect hash with compact
 arrays: fingerprint, count and keeper.  The second pass sends packed line hashes to the shards
-and probes the arrays; each shard is replicated over ``REPLICAS`` tasks so that a very common
-line does not fill one of them.  The third drops the lines that were found.
+and probes the arrays; each shard is replicated over several tasks, more for a larger corpus, so
+that neither a very common line nor a few shards' share of all lines fills one of them.  The third drops the lines that were found.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from crewscore.llm.textbytes import LOWER_TABLE, WHITE_SPACE, as_binary
 
 #: Keys in one index shard: about 50 MB of arrays when probed.
 KEYS_PER_SHARD = 1_000_000
-#: Tasks among which the probes of one shard are dealt.
+#: Tasks among which the probes of one shard are dealt, at least.
 REPLICAS = 8
+#: Input partitions whose probes one task takes.
+PARTITIONS_PER_TASK = 8
 
 _NULL_ID = -(1 << 63)
 
@@ -143,6 +145,7 @@ def _probe(ids: DataFrame, index: DataFrame, min_chars: int) -> DataFrame:
     """(id, keys): for each document the keys whose lines it loses."""
     index = checkpointed(index)
     shards = (index.agg(F.max("shards")).first()[0]) or 1
+    replicas = max(REPLICAS, -(-ids.rdd.getNumPartitions() // (PARTITIONS_PER_TASK * shards)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, batch in enumerate(batches):
@@ -154,7 +157,7 @@ def _probe(ids: DataFrame, index: DataFrame, min_chars: int) -> DataFrame:
             owner = np.array(owners, np.int64)
             both = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, 16)
             shard = (_halves(keys)[1] & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
-            replica = (owner[0] + turn) % REPLICAS if len(owner) else 0
+            replica = (owner[0] + turn) % replicas if len(owner) else 0
             order = np.argsort(shard, kind="stable")
             found, starts = np.unique(shard[order], return_index=True)
             parts = np.split(order, starts[1:]) if len(order) else []
@@ -166,7 +169,7 @@ def _probe(ids: DataFrame, index: DataFrame, min_chars: int) -> DataFrame:
 
     probes = ids.mapInArrow(pack, "shard int, replica int, owners binary, probes binary")
     copies = index.drop("shards").withColumn(
-        "replica", F.explode(F.sequence(F.lit(0), F.lit(REPLICAS - 1))))
+        "replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded: tuple = (None,)

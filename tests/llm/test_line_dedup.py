@@ -34,3 +34,9 @@ def test_odd_tables(spark):
                                  "doc_id long, text string, n_lines int, line_owner string")
     out = line_dedup.drop_repeated_lines(rows).orderBy("line_owner").collect()
     assert [(r.text, r.n_lines, r.line_owner) for r in out] == [("", 1, "x"), (line, 1, "y"), (line, 1, "z")]
+
+
+def test_probes_of_many_partitions_are_dealt_among_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PARTITIONS_PER_TASK", 1)
+    out = line_dedup.drop_repeated_lines(frame(spark).repartition(12), 4, 2).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in out} == expected(documents(), 4, 2)
