@@ -55,3 +55,10 @@ def test_codes_hide_ids_and_follow_the_secret(spark, scratch):
     assert codes(again) == codes(shared) and not codes(other) & codes(shared)
     plan = sharing.coded_calls(calls, "tea-leaves", AS_OF)._jdf.queryExecution().toString()
     assert "tea-leaves" not in plan
+
+
+def test_rows_are_ordered_by_code_before_the_medics_get_theirs(spark, sf001):
+    """Else three long codes per row would travel between the tasks."""
+    plan = sharing.coded_calls(tables.calls(spark, sf001), "tea", AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    medics, order, call = plan.index("ArrowEvalPython"), plan.index("RebalancePartitions"), plan.rindex("ArrowEvalPython")
+    assert medics < order < call
