@@ -75,3 +75,15 @@ def test_create_tables_keeps_existing_rows(spark, scratch):
     warehouse.commit("seed", attempt, ["staff"])
     warehouse.create_tables()
     assert warehouse.read("staff").count() == len(golden.STAFF_ROWS)
+
+
+def test_several_loads_of_an_attempt_are_committed_in_one_write(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    warehouse.create_tables()
+    files = len(warehouse.commits().inputFiles())
+    warehouse.stage("staff", golden.staff(spark), "second", "attempt")
+    warehouse.commit("zeroth", "other", ["staff"])
+    warehouse.commit(["first", "second"], "attempt", ["staff"])
+    assert [row.load_id for row in warehouse.commits().orderBy("number").collect()] == ["zeroth", "first", "second"]
+    assert warehouse.next_number() == 4 and len(warehouse.commits().inputFiles()) == files + 2
+    assert warehouse.read_load("staff", "second").count() == golden.staff(spark).count()
