@@ -43,5 +43,15 @@ def test_only_whole_blocks_of_most_pages_go(spark):
         ["The cat sat", "The dog ran", quote, f"{quote}\nAnd more", "Own words", "Own words", quote, quote, quote, f"{quote}\nx"])
 
 
+def test_articles_lose_what_most_pages_of_their_host_repeat(spark):
+    """Made-up articles that hold an unmarked appeal; one page is nothing else."""
+    appeal = "<p>Readers like you pay for our work. Please think about giving us a little every month.</p><p>Thanks</p>"
+    page = lambda number, text: (number, "http://a.example/x", f"<article>{text}{appeal}</article>")
+    rows = [page(1, "<p>The cat sat</p>"), page(2, "<p>The dog ran</p>"), page(3, "<p>Rain fell</p>"), page(4, "")]
+    out = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in out} == {
+        1: "The cat sat", 2: "The dog ran", 3: "Rain fell", 4: appeal[3:-4].replace("</p><p>", "\n")}
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
