@@ -1,4 +1,7 @@
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from crewscore.llm import quality
 
@@ -36,3 +39,15 @@ def test_without_labels_nothing_is_rejected(spark):
     documents, labels = corpus(spark)
     rows = documents.withColumn("chance", quality.fit(documents, labels.limit(0))("text")).collect()
     assert all(max(r.chance) <= 0.5 for r in rows)
+
+
+def test_many_texts_take_little_memory(spark):
+    documents, labels = corpus(spark)
+    score = quality.fit(documents, labels)
+    texts = pa.array(["ba lomi rentu so " * 60] * 4000)
+    tracemalloc.start()
+    try:
+        assert len(score.func(texts)) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
